@@ -178,12 +178,17 @@ def cardinality(df: DataFrame) -> DataFrame:
     return rank_by(out, [F.col("distinct").desc(), F.col("column").asc()])
 
 
-def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values, one pass, no
-    shuffle of values; ``rsd`` is the relative standard deviation."""
-    out = _per_column(df, {"distinct_estimate": lambda c: F.approx_count_distinct(
-        cell_text(df, c), rsd).cast("bigint")})
-    out = out.select("column", "distinct_estimate")
+def approx_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimates of distinct non-null values per column.
+
+    Cells are unpivoted and sketched per column: each partition builds one
+    small sketch per column and only sketches are shuffled, never values.
+    ``rsd`` is the relative standard deviation of an estimate."""
+    est = cells(df).groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    out = names.join(est, "column", "left").select(
+        "column", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate"))
     return rank_by(out, [F.col("distinct_estimate").desc(), F.col("column").asc()])
 
 
