@@ -40,7 +40,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> Dat
         frame = vals.select(*by).distinct()
     else:
         frame = vals.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).drop("_n")
-    frame = frame.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))).cast("bigint"))
+    frame = frame.withColumn("bin", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint"))))
     low, high = _bin_edges(bins, lo, hi)
     return (frame.join(counts, [*by, "bin"], "left")
                  .select(*by, "bin", low.alias("bin_low"), high.alias("bin_high"),
@@ -57,7 +57,7 @@ def histogram_per_column(cells: DataFrame, bins: int) -> DataFrame:
     binned = cells.join(F.broadcast(bounds), "column").withColumn(
         "bin", equal_width_bin("value", F.col("lo"), F.col("hi"), bins))
     counts = binned.groupBy("column", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    frame = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))).cast("bigint"))
+    frame = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint"))))
     low, high = _bin_edges(bins, F.col("lo"), F.col("hi"))
     return (frame.join(counts, ["column", "bin"], "left")
                  .select("column", "bin", low.alias("bin_low"), high.alias("bin_high"),
