@@ -391,3 +391,9 @@ def _unseen_sql() -> str:
 
 
 UNSEEN_CATEGORY_REPORT_SQL = _unseen_sql()
+
+
+def approx_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles of the numeric features in one pass."""
+    from wellspring.operators.distributions import approx_quartiles as _aq
+    return _aq(load_register(spark, base), NUMERIC_FEATURES)
