@@ -119,3 +119,24 @@ def test_intake_tokens_and_numbers(spark):
     assert [r.i for r in out] == [None, None, None, None, None, None, 7, -3, None, None, 0]
     assert out[8].d == 1000.0 and out[4].d is None
     assert [r.b for r in out[9:]] == [True, None]
+
+
+def test_distributed_quantiles_match_percentile(spark):
+    from wellspring.operators.quantiles import CONF_KEY, quantiles
+    # Made-up values: repeats, a constant group, a single-value group, nulls.
+    rows = [("a", float(v)) for v in (5, 1, 1, 3, 9, 9, 9, 2)] + [("b", 4.0)] * 5 + \
+        [("c", 7.0), ("c", None), ("d", None)]
+    cells = spark.createDataFrame(rows, "k string, value double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    direct = {r.k: (r.n, r.q) for r in quantiles(cells, ["k"], qs).collect()}
+    spark.conf.set(CONF_KEY, "0")
+    try:
+        dist = {r.k: (r.n, r.q) for r in quantiles(cells, ["k"], qs).collect()}
+        whole = quantiles(cells, [], qs).first()
+    finally:
+        spark.conf.unset(CONF_KEY)
+    assert dist.keys() == direct.keys()
+    for k in direct:
+        assert dist[k][0] == direct[k][0]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(dist[k][1], direct[k][1]))
+    assert whole.n == 14

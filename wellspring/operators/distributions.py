@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.numeric import equal_width_bin, widened_range
+from wellspring.operators.quantiles import quantiles
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -66,9 +67,7 @@ def histogram_per_column(cells: DataFrame, bins: int) -> DataFrame:
 
 def quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact linear-interpolated quartiles of ``value`` per key group."""
-    return cells.groupBy(*keys).agg(
-        F.count("value").cast("bigint").alias("n"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    return quantiles(cells, keys, [0.25, 0.5, 0.75]).withColumnRenamed("q", "_q")
 
 
 def box_stats(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -103,11 +102,10 @@ def box_stats(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def fences_of(df: DataFrame, col: str) -> DataFrame:
     """One row: ``fence_low``, ``fence_high`` of the non-null ``col``."""
-    q = df.where(F.col(col).isNotNull()).agg(
-        F.percentile(F.col(col).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    return q.select((F.col("_q")[0] - F.lit(1.5) * iqr).alias("fence_low"),
-                    (F.col("_q")[1] + F.lit(1.5) * iqr).alias("fence_high"))
+    q = quantiles(df.select(F.col(col).alias("value")), [], [0.25, 0.75])
+    iqr = F.col("q")[1] - F.col("q")[0]
+    return q.select((F.col("q")[0] - F.lit(1.5) * iqr).alias("fence_low"),
+                    (F.col("q")[1] + F.lit(1.5) * iqr).alias("fence_high"))
 
 
 def outlier_rows(df: DataFrame, col: str) -> DataFrame:

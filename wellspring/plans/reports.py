@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.status import usable_status
+from wellspring.operators.quantiles import quantiles
 from wellspring.operators.sequence import previous_in_sequence
 from wellspring.schema import CLASSES
 from wellspring.sources.tables import load_reports
@@ -56,13 +57,14 @@ def report_latency_stats(spark: SparkSession, base: str) -> DataFrame:
     df = distinct_reports(spark, base).withColumn(
         "lag", (F.unix_micros("received_at") - F.unix_micros("reported_at")).cast("double")
         / F.lit(1_000_000.0))
-    q = F.percentile("lag", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
-    out = df.groupBy("channel").agg(
+    stats = df.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
         F.count_if(F.col("lag") < 0).cast("bigint").alias("negative_lags"),
-        q.alias("_q"), F.max("lag").alias("max_lag_s"))
-    return out.select("channel", "reports", "negative_lags", F.col("_q")[0].alias("p50_lag_s"),
-                      F.col("_q")[1].alias("p90_lag_s"), F.col("_q")[2].alias("p99_lag_s"), "max_lag_s")
+        F.max("lag").alias("max_lag_s"))
+    q = quantiles(df.select("channel", F.col("lag").alias("value")), ["channel"], [0.5, 0.9, 0.99])
+    out = stats.join(q.drop("n"), "channel", "left")
+    return out.select("channel", "reports", "negative_lags", F.col("q")[0].alias("p50_lag_s"),
+                      F.col("q")[1].alias("p90_lag_s"), F.col("q")[2].alias("p99_lag_s"), "max_lag_s")
 
 
 REPORT_LATENCY_STATS_SQL = """
