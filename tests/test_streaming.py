@@ -92,3 +92,12 @@ def test_late_audit_carries_high_mark(spark, odd):
     streamed = R.late_report_audit(spark, land, out)
     one_go = R.late_report_audit(spark, landing(files, 4), tempfile.mkdtemp(prefix="job-"))
     assert sorted(streamed.collect()) == sorted(one_go.collect())
+
+
+def test_daily_counts_use_utc_days(spark, small):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = R.stream_daily_status_counts(spark, small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(shifted) == sorted(R.stream_daily_status_counts(spark, small).collect())

@@ -46,6 +46,11 @@ def run_stream(stream: DataFrame, folder: str, handler) -> None:
     q.awaitTermination()
 
 
+def utc_day(c: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _usable(df: DataFrame) -> DataFrame:
     return df.withColumn("status", usable_status("status_group")).where(F.col("status").isNotNull())
 
@@ -138,7 +143,7 @@ def daily_status_counts(spark: SparkSession, source: str, folder: str) -> DataFr
 
     def handle(df: DataFrame, batch_id: int) -> None:
         status = F.coalesce(usable_status("status_group"), F.lit("unusable"))
-        updates = df.groupBy(F.to_date("reported_at").alias("day"), status.alias("status"), "id") \
+        updates = df.groupBy(utc_day("reported_at").alias("day"), status.alias("status"), "id") \
             .agg(F.count(F.lit(1)).cast("bigint").alias("reports"))
 
         def merge(prev):
@@ -305,14 +310,29 @@ def late_report_audit(spark: SparkSession, source: str, folder: str,
 def flag_late(df: DataFrame, mark, allowance_seconds: int) -> DataFrame:
     """``late`` per report of a micro-batch: its observation time is older
     than the allowance before the newest observation of every report that
-    arrived earlier (earlier batches summarised by ``mark``)."""
+    arrived earlier (earlier batches summarised by ``mark``).
+
+    The running maximum is a prefix scan over arrival order: the batch is
+    range-partitioned by arrival, each partition scans its own slice, and
+    the maxima of earlier partitions are carried in from a small table."""
     from pyspark.sql import Window
-    before = Window.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("reported_at").over(before)
-    if mark is not None:
-        seen = F.greatest(F.coalesce(seen, F.lit(mark)), F.lit(mark))
+    from wellspring.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *ARRIVAL).withColumn("_pid", F.spark_partition_id()) \
+        .checkpoint()
+    part_max = ranged.groupBy("_pid").agg(F.max("reported_at").alias("_pm"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the layout, so broadcast.
+    carried = part_max.select("_pid", F.max("_pm").over(earlier).alias("_carry"))
+    within = Window.partitionBy("_pid").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("reported_at").over(within), F.col("_carry"),
+                      F.lit(mark).cast("timestamp"))
     limit = F.timestamp_micros(F.unix_micros(seen) - F.lit(allowance_seconds * 1_000_000))
-    return df.withColumn("late", F.coalesce(F.col("reported_at") < limit, F.lit(False)))
+    return (ranged.join(F.broadcast(carried), "_pid")
+                  .withColumn("late", F.coalesce(F.col("reported_at") < limit, F.lit(False)))
+                  .drop("_pid", "_carry"))
 
 
 def stream_late_report_audit(spark: SparkSession, base: str) -> DataFrame:
