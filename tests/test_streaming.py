@@ -101,3 +101,17 @@ def test_daily_counts_use_utc_days(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(shifted) == sorted(R.stream_daily_status_counts(spark, small).collect())
+
+
+def test_region_figures_restart_matches_one_go(spark, odd):
+    from wellspring.sources.tables import load_register
+    _, files = split_by_arrival(spark, odd)
+    regions = load_register(spark, odd).select("id", "region").unionByName(
+        load_register(spark, odd, "test_values").select("id", "region"))
+    land = landing(files, 2)
+    out = tempfile.mkdtemp(prefix="job-")
+    R.region_status(spark, land, regions, out)
+    add_files(land, files, 2, 4)
+    streamed = R.region_status(spark, land, regions, out)
+    one_go = R.region_status(spark, landing(files, 4), regions, tempfile.mkdtemp(prefix="job-"))
+    assert sorted(streamed.collect()) == sorted(one_go.collect())

@@ -237,20 +237,44 @@ def region_status(spark: SparkSession, source: str, regions: DataFrame, folder:
 
     def handle(df: DataFrame, batch_id: int) -> None:
         updates = _batch_latest(df)
+        before = status.read(before=batch_id)
         status.commit(batch_id, lambda prev: _latest_merge(prev, updates))
-        current = status.read()
-        figures.commit(batch_id, lambda prev: _region_figures(current, pairs))
+        after = status.read().join(updates.select("id"), "id", "left_semi")
+        delta = _region_delta(before, after, pairs)
+        figures.commit(batch_id, lambda prev: _apply_delta(prev, delta))
 
     run_stream(report_stream(spark, source), folder, handle)
     return figures.read("region string, points bigint, failed_points bigint, failed_share double")
 
 
-def _region_figures(current: DataFrame, pairs: DataFrame) -> DataFrame:
-    j = current.join(pairs, "id")
-    return j.groupBy("region").agg(
-        F.count(F.lit(1)).cast("bigint").alias("points"),
-        F.count_if(F.col("status_group") == "non functional").cast("bigint").alias("failed_points")) \
-        .withColumn("failed_share", F.col("failed_points") / F.col("points"))
+def _region_delta(before: DataFrame | None, after: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Change in (points, failed points) per region from the points whose
+    current status this batch changed: only those points are joined."""
+    now = after.select("id", (F.col("status_group") == "non functional").cast("bigint").alias("f"))
+    if before is None:
+        changed = now.select("id", F.lit(1).alias("d_points"), F.col("f").alias("d_failed"))
+    else:
+        old = before.join(after.select("id"), "id", "left_semi").select(
+            "id", (F.col("status_group") == "non functional").cast("bigint").alias("f_old"))
+        changed = now.join(old, "id", "left").select(
+            "id", F.when(F.col("f_old").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("d_points"),
+            (F.col("f") - F.coalesce("f_old", F.lit(0))).alias("d_failed"))
+    return changed.join(pairs, "id").groupBy("region").agg(
+        F.sum("d_points").alias("d_points"), F.sum("d_failed").alias("d_failed"))
+
+
+def _apply_delta(prev: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Figures after adding a batch's per-region changes."""
+    if prev is None:
+        j = delta.select("region", F.col("d_points").alias("points"), F.col("d_failed").alias("failed_points"))
+    else:
+        j = prev.join(delta, "region", "full").select(
+            "region",
+            (F.coalesce("points", F.lit(0)) + F.coalesce("d_points", F.lit(0))).alias("points"),
+            (F.coalesce("failed_points", F.lit(0)) + F.coalesce("d_failed", F.lit(0))).alias("failed_points"))
+    out = j.select("region", F.col("points").cast("bigint"), F.col("failed_points").cast("bigint"))
+    return out.where(F.col("points") > 0).withColumn(
+        "failed_share", F.col("failed_points") / F.col("points"))
 
 
 def stream_region_status(spark: SparkSession, base: str) -> DataFrame:
