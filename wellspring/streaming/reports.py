@@ -190,25 +190,38 @@ def alerts_of(history: DataFrame) -> DataFrame:
 
 def failure_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Keep each point's usable reports; after every batch recompute the
-    alerts of the points it touched (a late report can move an alert)."""
+    alerts of the points it touched, from each point's earliest new report
+    on (a late report can move the alert of the report after it). The one
+    report before that point is carried in as the anchor."""
     history = BatchLog(spark, f"{folder}/history")
     alerts = SnapshotTable(spark, f"{folder}/alerts")
+    key = F.struct(*[F.col(c) for c in OBSERVED])
 
     def handle(df: DataFrame, batch_id: int) -> None:
         usable = _usable(df).select("id", "report_id", *OBSERVED[:2], "status")
         history.write(usable, batch_id)
-        touched = usable.select("id").distinct()
-        hist = history.read().join(touched, "id", "left_semi")
-        fresh = alerts_of(hist)
+        # One row per touched point: the earliest report of this batch.
+        low = usable.groupBy("id").agg(F.min(key).alias("_lo"))
+        hist = history.read().join(low, "id")
+        tail = hist.where(key >= F.col("_lo"))
+        anchor = hist.where(key < F.col("_lo")).groupBy("id").agg(
+            F.max_by(F.struct("report_id", *OBSERVED[:2], "status"), key).alias("_a"), F.first("_lo").alias("_lo")) \
+            .select("id", "_a.*", "_lo")
+        fresh = alerts_of(tail.unionByName(anchor)).join(
+            tail.select("report_id", F.col("received_at").alias("_received_at")), "report_id") \
+            .select("id", "report_id", "reported_at", "previous_status", "previous_report_id", "_received_at")
 
         def merge(prev):
             if prev is None:
                 return fresh
-            return prev.join(touched, "id", "left_anti").unionByName(fresh)
+            stale = prev.join(low, "id").where(
+                F.struct("reported_at", "_received_at", "report_id") >= F.col("_lo")).select("report_id")
+            return prev.join(stale, "report_id", "left_anti").unionByName(fresh).select(*fresh.columns)
         alerts.commit(batch_id, merge)
 
     run_stream(report_stream(spark, source), folder, handle)
-    return alerts.read(_ALERT_SCHEMA)
+    return alerts.read(_ALERT_SCHEMA + ", _received_at timestamp").select(
+        "id", "report_id", "reported_at", "previous_status", "previous_report_id")
 
 
 def stream_failure_alerts(spark: SparkSession, base: str) -> DataFrame:
