@@ -35,3 +35,30 @@ def test_profile_scans_once_for_many_columns(spark, small):
 def test_top_k_is_distributed(spark, small):
     text = plan_text(outcomes.top_values(spark, small))
     assert "TakeOrderedAndProject" in text
+
+
+def _analysis_jobs():
+    import inspect
+
+    from wellspring.plans import cleaning, distributions, loading
+    from wellspring.plans import outcomes as o
+    from wellspring.plans import profiling as p
+    jobs = []
+    for mod in (loading, cleaning, p, o, distributions):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "base"] \
+                    and not name.startswith("_"):
+                jobs.append(fn)
+    return jobs
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, small):
+    jobs = _analysis_jobs()
+    assert len(jobs) > 40
+    bad = []
+    for job in jobs:
+        text = plan_text(job(spark, small))
+        if "CartesianProduct" in text or "BroadcastNestedLoopJoin" in text:
+            bad.append(job.__name__)
+    assert bad == []

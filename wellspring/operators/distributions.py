@@ -81,20 +81,28 @@ def box_stats(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                       F.col("_q")[2].alias("p75"),
                       (F.col("_q")[0] - F.lit(1.5) * iqr).alias("fence_low"),
                       (F.col("_q")[2] + F.lit(1.5) * iqr).alias("fence_high"))
-    # One row per group: bounded by the key cardinality, so broadcast. A
-    # keyless frame joins its single row on a constant key.
+    v = F.col("value")
     if not keys:
-        vals, fences, keys = (vals.withColumn("_all", F.lit(0)),
-                              fences.withColumn("_all", F.lit(0)), ["_all"])
+        # A single group: its statistics enter as scalar subqueries.
+        scal = {c: fences.select(c).scalar() for c in ("p25", "median", "p75", "fence_low",
+                                                         "fence_high", "n")}
+        inside = (v >= scal["fence_low"]) & (v <= scal["fence_high"])
+        tails = vals.agg(F.min(F.when(inside, v)).alias("whisker_low"),
+                         F.max(F.when(inside, v)).alias("whisker_high"),
+                         F.count_if(~inside).cast("bigint").alias("outliers"))
+        return tails.select(*[scal[c].alias(c) for c in ("p25", "median", "p75", "fence_low",
+                                                         "fence_high")],
+                            "whisker_low", "whisker_high",
+                            F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
+                            F.coalesce(scal["n"], F.lit(0)).cast("bigint").alias("n"))
+    # One row per group: bounded by the key cardinality, so broadcast.
     joined = vals.join(F.broadcast(fences), list(keys))
-    v = F.col("value")
     inside = (v >= F.col("fence_low")) & (v <= F.col("fence_high"))
     tails = joined.groupBy(*keys).agg(
         F.min(F.when(inside, v)).alias("whisker_low"),
         F.max(F.when(inside, v)).alias("whisker_high"),
         F.count_if(~inside).cast("bigint").alias("outliers"))
     stats = fences.join(tails, list(keys), "left")
-    keys = [k for k in keys if k != "_all"]
     return stats.select(*keys, "p25", "median", "p75", "fence_low", "fence_high",
                         "whisker_low", "whisker_high",
                         F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"), "n")

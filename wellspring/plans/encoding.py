@@ -104,12 +104,13 @@ def standard_scale(spark: SparkSession, base: str) -> DataFrame:
     df = load_register(spark, base)
     stats = df.agg(*[x for c in NUMERIC_FEATURES for x in (
         F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}"))])
-    # One row of statistics: joined on a constant key and broadcast.
-    joined = df.withColumn("_k", F.lit(0)).join(F.broadcast(stats.withColumn("_k", F.lit(0))), "_k")
-    return joined.select("id", *[
+    # Each statistic is a scalar subquery; Spark merges them into one aggregate.
+    m = {c: stats.select(f"_m_{c}").scalar() for c in NUMERIC_FEATURES}
+    sd = {c: stats.select(f"_s_{c}").scalar() for c in NUMERIC_FEATURES}
+    return df.select("id", *[
         F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-         .when(F.col(f"_s_{c}") == 0, F.lit(0.0))
-         .otherwise((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c)
+         .when(sd[c] == 0, F.lit(0.0))
+         .otherwise((F.col(c) - m[c]) / sd[c]).alias(c)
         for c in NUMERIC_FEATURES])
 
 

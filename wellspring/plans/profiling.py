@@ -137,10 +137,14 @@ def duplicate_count(spark: SparkSession, base: str) -> DataFrame:
     the 39 features."""
     df = labelled(spark, base)
     features = [c for c in df.columns if c not in ("id", "status_group")]
-    full = P.duplicate_count(df).withColumnRenamed("duplicates", "duplicates_all")
-    feat = P.duplicate_count(df, features).withColumnRenamed("duplicates", "duplicates_features")
-    # Both sides are single-row aggregates: join on a constant key.
-    return full.withColumn("_k", F.lit(0)).join(feat.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    # Distinct full rows, then distinct feature rows over those: n rows and
+    # m distinct full rows per feature group give both counts in one chain.
+    full = df.groupBy(*[P._q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    feat = full.groupBy(*[P._q(c) for c in features]).agg(
+        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_m"))
+    return feat.agg(
+        F.coalesce(F.sum(F.col("_n") - F.col("_m")), F.lit(0)).cast("bigint").alias("duplicates_all"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates_features"))
 
 
 _FEATURES = [c for c in REGISTER_NAMES if c != "id"]
@@ -366,10 +370,9 @@ def unseen_category_report(spark: SparkSession, base: str) -> DataFrame:
     per_col = unseen.groupBy("column").agg(
         F.count(F.lit(1)).cast("bigint").alias("unseen_rows"),
         F.count_distinct("value").cast("bigint").alias("unseen_values"))
-    totals = P.table_shape(test).select(F.col("rows").alias("test_rows"))
+    test_rows = P.table_shape(test).select("rows").scalar()
     names = spark.createDataFrame([(c,) for c in CATEGORICAL_FEATURES], "column string")
-    out = names.join(per_col, "column", "left").withColumn("_k", F.lit(0)).join(
-        totals.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    out = names.join(per_col, "column", "left").withColumn("test_rows", test_rows)
     return out.select(
         "column", "test_rows",
         F.coalesce("unseen_rows", F.lit(0)).cast("bigint").alias("unseen_rows"),
