@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellspring.functions import (age_as_of, age_at_record, bin_numeric,
                                   bool_to_text, failed_flag, log_scale,
@@ -140,3 +141,22 @@ def test_distributed_quantiles_match_percentile(spark):
         assert dist[k][0] == direct[k][0]
         assert all(abs(a - b) < 1e-9 for a, b in zip(dist[k][1], direct[k][1]))
     assert whole.n == 14
+
+
+def test_read_csv_tokens_and_quotes(spark, tmp_path):
+    from wellspring.sources.csv import read_csv
+    # Made-up file for the test: a quoted comma and doubled quotes, tokens.
+    (tmp_path / "t.csv").write_text('id,name,n\n1,"a ""q"", b",None\n2,none,NA\n3,,7\n')
+    rows = read_csv(spark, str(tmp_path / "t.csv"), T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+        T.StructField("n", T.LongType())])).orderBy("id").collect()
+    assert [(r.id, r.name, r.n) for r in rows] == [(1, 'a "q", b', None), (2, "none", None), (3, None, 7)]
+
+
+def test_pivot_mean_and_sort_rows(spark):
+    from wellspring.operators.grouped import pivot_mean, sort_rows
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "x", 2.0), ("b", "y", 4.0)], "r string, c string, v double")
+    out = {r.r: (r.x, r.y) for r in pivot_mean(df, "r", "c", "v", ["x", "y"], 1).collect()}
+    assert out == {"a": (1.5, None), "b": (None, 4.0)}
+    firsts = sort_rows(spark.createDataFrame([(None,), (2,), (1,)], "k bigint"), ["k"], False, 2).collect()
+    assert [r.k for r in firsts] == [2, 1]

@@ -130,6 +130,27 @@ def pivot_wide(df: DataFrame, row: str, col: str, value: str,
     return out.fillna(fill) if fill is not None else out
 
 
+def pivot_mean(df: DataFrame, row: str, col: str, value: str, values: Sequence,
+               decimals: int | None = None) -> DataFrame:
+    """Matrix of means: one row per ``row`` value, one column per value of
+    ``col`` (given explicitly); absent cells are null."""
+    out = df.groupBy(row).pivot(col, list(values)).agg(F.avg(value))
+    if decimals is None:
+        return out
+    return out.select(row, *[round_half_even(F.col(f"`{c}`"), decimals).alias(c)
+                             for c in out.columns if c != row])
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True,
+              limit: int | None = None) -> DataFrame:
+    """Sort with nulls last; with ``limit`` the first n rows (a distributed
+    top-k)."""
+    asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(by, asc)]
+    out = df.orderBy(*order)
+    return out.limit(limit) if limit is not None else out
+
+
 def top_values(df: DataFrame, col: str, n: int = 5, where: Column | None = None) -> DataFrame:
     """The ``n`` most frequent non-null values (ties by value), with rows
     and rank; planned as a distributed top-k."""
