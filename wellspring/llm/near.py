@@ -168,6 +168,16 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     return sketches.select("doc_id", "s1", "s2").join(classes, ["s1", "s2"]).select("doc_id", "class_id")
 
 
+def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """``docs`` with the smallest id of every class only, each row once. Rows without
+    an id can't be told apart by it and stay, unless id and text are repeated."""
+    classes = near_duplicates(docs, similar)
+    surplus = classes.where("doc_id != class_id").select("doc_id").distinct()
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    return (docs.join(surplus, "doc_id", "left_anti").withColumn("_text", text)
+                .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates(documents(spark, folder))

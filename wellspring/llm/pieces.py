@@ -11,16 +11,20 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from typing import TypeVar
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import types as S
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from wellspring.llm.buffers import documents, per_document
 
+T = TypeVar("T")
 SPACE = "▁"
 _NORMAL, _BYTE = 1, 6
 # Encoded spellings to remember per worker. Beyond them a new table is begun, and
@@ -29,6 +33,31 @@ REMEMBERED = 300_000
 # Marks a character that no piece holds; it is written as bytes.
 _BYTES = -1
 
+
+class Remembered:
+    """What ``make`` gives for a text's parts, looked up where it is known."""
+
+    def __init__(self, make: Callable[[str], T]) -> None:
+        self.make = make
+        self.new: dict[str, T] = {}
+        self.old: dict[str, T] = {}
+
+    def of(self, parts: list[str]) -> list[T]:
+        if len(self.new) > REMEMBERED:
+            self.new, self.old = {}, self.new
+        new, old, out = self.new, self.old, []
+        for part in parts:
+            entry = new.get(part)
+            if entry is None:
+                entry = old.get(part)
+                if entry is None:
+                    entry = self.make(part)
+                if len(part) < 64:
+                    new[part] = entry
+            out.append(entry)
+        return out
+
+
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 
 
@@ -64,8 +93,8 @@ class PieceCodec:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
-        self.known: dict[str, tuple[str, str, int]] = {}
-        self.older: dict[str, tuple[str, str, int]] = {}
+        self.numbers = Remembered(lambda unit: np.array(self.unit(unit), "<i4").tobytes())
+        self.written = Remembered(self.entry)
 
     def merged(self, parts: list[str]) -> list[str]:
         """Merge neighbours, highest score first and leftmost among equals."""
@@ -143,34 +172,25 @@ class PieceCodec:
         behind another character, and none holds a line break."""
         return _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def encode(self, text: str) -> list[int]:
-        return [i for unit in self.units(text) for i in self.unit(unit)]
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(self.numbers.of(self.units(text))), "<i4")
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Text of the ids: bytes are read as UTF-8, spaces restored and the one
         put before the text taken away."""
         return self.spelled(ids).decode("utf-8", "replace").removeprefix(" ")
 
-    def spelled(self, ids: list[int]) -> bytes:
+    def spelled(self, ids: Iterable[int]) -> bytes:
         return b"".join([self.spelling[i] for i in ids])
 
+    def entry(self, unit: str) -> tuple[str, str, int]:
+        """A unit's ids as written, its decoded text and the number of ids."""
+        ids = self.unit(unit)
+        return ",".join([self.number[i] for i in ids]), self.spelled(ids).decode("utf-8", "replace"), len(ids)
+
     def digests(self, text: str) -> tuple[int, str, str]:
-        """``(ids, sha256 of the ids, sha256 of the decoded text)``, with the ids
-        and spelling of repeated units looked up instead of made again."""
-        known, older = self.known, self.older
-        if len(known) > REMEMBERED:
-            known, older = self.known, self.older = {}, known
-        found = []
-        for unit in self.units(text):
-            entry = known.get(unit)
-            if entry is None:
-                entry = older.get(unit)
-                if entry is None:
-                    ids = self.unit(unit)
-                    entry = (",".join([self.number[i] for i in ids]), self.spelled(ids).decode("utf-8", "replace"), len(ids))
-                if len(unit) < 64:
-                    known[unit] = entry
-            found.append(entry)
+        """``(ids, sha256 of the ids, sha256 of the decoded text)``."""
+        found = self.written.of(self.units(text))
         numbers, spelled, counts = zip(*found, strict=True) if found else ((), (), ())
         return (sum(counts), hashlib.sha256(",".join(numbers).encode()).hexdigest(),
                 hashlib.sha256("".join(spelled).removeprefix(" ").encode()).hexdigest())
@@ -191,12 +211,17 @@ def read_model(path: str | None = None) -> bytes:
 
 def encode_texts(docs: DataFrame, model: bytes, carry: list[str] | None = None) -> DataFrame:
     """Add ``ids``, the token ids of every whole text. Null reads as empty and has none."""
-    return per_document(docs, [T.StructField("ids", T.ArrayType(T.IntegerType()))], lambda texts: [
-        pa.array([_codec(model).encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))], carry or ["doc_id"])
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        coded = [_codec(model).encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))]
+
+    return per_document(docs, [S.StructField("ids", S.ArrayType(S.IntegerType()))], compute, carry or ["doc_id"])
 
 
-FIELDS = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
-          T.StructField("decoded_sha256", T.StringType())]
+FIELDS = [S.StructField("n_tokens", S.LongType()), S.StructField("ids_sha256", S.StringType()),
+          S.StructField("decoded_sha256", S.StringType())]
 
 
 def encoded_digests(docs: DataFrame, model: bytes, carry: list[str] | None = None) -> DataFrame:

@@ -161,10 +161,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     return fit_trees(table, found["quality"].to_numpy(np.float64))
 
 
-def score_quality(docs: DataFrame, model: Trees, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``carry`` columns and ``score``, the probability that a text is good.
+def score_quality(docs: DataFrame, model: Trees, carry: Sequence[str] = ("doc_id",),
+                  name: str = "score") -> DataFrame:
+    """``carry`` columns and ``name``, the probability that a text is good.
     Null and empty texts have statistics of 0 and are scored like any other."""
-    return per_document(docs, [T.StructField("score", T.DoubleType())],
+    return per_document(docs, [T.StructField(name, T.DoubleType())],
                         lambda t: [model.predict(statistics(t))], carry)
 
 
