@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,8 @@ NAMED = LENGTH - PERIOD + 1
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 _KNOTS = 512
-_NAME_BITS = 44
+# Bits of a string's hash. At 10**8 strings one false match is expected in 900 runs.
+_STRING_BITS = 62
 _LAST = 2 ** 63 - 1
 
 EXCHANGE = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("block", T.IntegerType()),
@@ -45,15 +47,23 @@ _HASHES, _BITS, _COPIES, _TIED = range(4)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Sorted numbers as differences, byte by byte, so that their many leading
-    zeros stand together and compress to nothing."""
+    """Sorted numbers as differences, in planes of four bits, so that their many
+    leading zeros stand together and compress to nothing."""
     steps = np.diff(values, prepend=np.uint64(0)).astype("<u8")
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = np.zeros((8, len(steps) + len(steps) % 2), np.uint8)
+    planes[:, :len(steps)] = steps.view(np.uint8).reshape(-1, 8).T
+    low, high = planes & 15, planes >> 4
+    halves = [half[:, 0::2] | half[:, 1::2] << 4 for half in (low, high)]
+    return len(steps).to_bytes(4, "little") + np.stack(halves).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+    count = int.from_bytes(data[:4], "little")
+    halves = np.frombuffer(data, np.uint8)[4:].reshape(2, 8, -1)
+    planes = np.empty((8, 2 * halves.shape[2]), np.uint8)
+    planes[:, 0::2] = halves[0] & 15 | halves[1] << 4
+    planes[:, 1::2] = halves[0] >> 4 | halves[1] & 240
+    return np.cumsum(np.ascontiguousarray(planes[:, :count].T).view("<u8").ravel(), dtype=np.uint64)
 
 
 def _hashed(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
@@ -100,21 +110,22 @@ class Block:
     @classmethod
     def read(cls, table: pa.Table, copies: np.ndarray) -> Block:
         keys = table.column("_key").to_numpy()
-        texts = table.column("_text").combine_chunks()
+        read = zstandard.ZstdDecompressor().decompress
+        texts = pa.array([read(t.as_py()) for t in table.column("_text")], pa.large_binary()).cast(pa.large_string())
         parts = list(slices(texts, 1 << 62))
         _, _, data, offsets = parts[0] if parts else (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
         return cls(data, offsets, np.unique(keys, return_inverse=True)[1],
                    (np.diff(offsets) >= LENGTH) & ~np.isin(keys, copies))
 
-    def names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(place, name, rank)`` of the usable texts' cover places."""
+    def names(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(place, name, rank)`` of the usable texts' cover places, names of ``bits`` bits."""
         period = np.isin(np.arange(PERIOD), COVER)
-        size = np.diff(self.offsets)
-        inner = np.arange(len(self.data)) - np.repeat(self.offsets[:-1], size)
-        fits = (inner <= np.repeat(np.where(self.usable, size - NAMED, -1), size)) & period[inner % PERIOD]
+        size = np.diff(self.offsets).astype(np.int32)
+        inner = np.arange(len(self.data), dtype=np.int32) - np.repeat(self.offsets[:-1].astype(np.int32), size)
+        fits = (inner <= np.repeat(np.where(self.usable, size - NAMED, -1).astype(np.int32), size)) & period[inner % PERIOD]
         places = np.flatnonzero(fits)
-        names = _hashed(self.data, places, NAMED) >> np.uint64(64 - _NAME_BITS)
-        return places, names, np.repeat(self.rank, size)[places]
+        names = _hashed(self.data, places, NAMED) >> np.uint64(64 - bits)
+        return places, names, self.rank[np.searchsorted(self.offsets, places, "right") - 1]
 
     def tied(self, places: np.ndarray) -> np.ndarray:
         """Whether each byte starts a suffix that meets one of ``places`` within
@@ -123,8 +134,8 @@ class Block:
         change = np.zeros(len(self.data) + 1, np.int32)
         np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)
         np.add.at(change, places + 1, -1)
-        left = np.repeat(self.offsets[1:], size) - np.arange(len(self.data))
-        return (np.cumsum(change[:-1]) > 0) & (left >= LENGTH) & np.repeat(self.usable, size)
+        left = np.repeat(self.offsets[1:].astype(np.int32), size) - np.arange(len(self.data), dtype=np.int32)
+        return (np.cumsum(change[:-1], dtype=np.int32) > 0) & (left >= LENGTH) & np.repeat(self.usable, size)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -135,11 +146,11 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _by_bucket(values: np.ndarray, bits: int, bucket_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Sorted values of ``bits`` bits, cut by their highest ``bucket_bits``; the
-    remaining bits are moved up."""
+    """Sorted values of ``bits`` bits, cut by their highest ``bucket_bits``, which
+    each bucket's values then go without."""
     cuts = np.searchsorted(values, np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(bits - bucket_bits))
     for bucket, part in enumerate(np.split(values, cuts[1:])):
-        yield bucket, part << np.uint64(64 - bits + bucket_bits)
+        yield bucket, part & np.uint64((1 << bits - bucket_bits) - 1)
 
 
 def _rows(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
@@ -179,9 +190,9 @@ def compare_bucket(table: pa.Table, earlier: bool) -> pa.Table:
     bits = max(1, (len(blocks) - 1).bit_length())
     parts = [unpack(d.as_py()) for d in asked["data"]]
     sizes = [len(p) for p in parts]
-    # The bucket's own bits were moved out at the top, which leaves room for the sender.
+    # Without the bucket's own bits, there is room for the sender.
     low = np.uint64((1 << bits) - 1)
-    both = np.sort(np.concatenate([p & ~low | np.uint64(i) for i, p in enumerate(parts)]))
+    both = np.sort(np.concatenate([p << np.uint64(bits) | np.uint64(i) for i, p in enumerate(parts)]))
     same = (both[1:] ^ both[:-1]) <= low
     seen = np.append(False, same)
     if not earlier:
@@ -222,7 +233,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
     Null reads as empty. Rows with one id don't match each other, and rows without an
     id come after all others. A text that equals one of a smaller id loses every byte
     if it has 50, as all its strings start there; such copies are found by a count of
-    text hashes and take no part in the search. Strings are compared by 64-bit hashes."""
+    text hashes and take no part in the search. Strings are compared by 62-bit hashes."""
     spark = docs.sparkSession
     results = [*FIELDS, *[KEPT] * text]
     carry = [c for c in carry or ["doc_id"] if c not in {f.name for f in results}]
@@ -234,6 +245,8 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = _numbered_blocks(source, max(least, -(-size // BLOCK_BYTES)))
     bucket_bits = max(least, -(-size // BUCKET_BYTES)).bit_length()
+    # Names only sift: about one in a hundred may be shared by chance.
+    name_bits = max(bucket_bits + 8, min(44, (size * len(COVER) // PERIOD).bit_length() + 6))
 
     hashes = source.where(F.octet_length("_text") >= LENGTH).select(
         "_key", "block", F.xxhash64("_text").alias("h1"), F.xxhash64(F.lit(1), "_text").alias("h2"))
@@ -253,8 +266,8 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         if not len(texts):
             return _rows([])
         number, copies = texts["block"][0].as_py(), _copies(notes)
-        _, names, _ = Block.read(texts.sort_by("_key"), copies).names()
-        return _rows([(b, number, _HASHES, pack(v)) for b, v in _by_bucket(_distinct(names), _NAME_BITS, bucket_bits)]
+        _, names, _ = Block.read(texts.sort_by("_key"), copies).names(name_bits)
+        return _rows([(b, number, _HASHES, pack(v)) for b, v in _by_bucket(_distinct(names), name_bits, bucket_bits)]
                      + [(number % (1 << bucket_bits), number, _COPIES, copies.tobytes())])
 
     def sort_tied(texts: pa.Table, notes: pa.Table) -> pa.Table:
@@ -262,19 +275,19 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
             return _rows([])
         number, copies = texts["block"][0].as_py(), _copies(notes)
         block = Block.read(texts.sort_by("_key"), copies)
-        places, names, rank = block.names()
+        places, names, rank = block.names(name_bits)
         distinct = _distinct(names)
         shared = distinct[_answers(notes, len(distinct))]
         # Names that two texts of this very block have.
-        local = np.sort(names << np.uint64(64 - _NAME_BITS) | rank.astype(np.uint64))
-        low = np.uint64((1 << 64 - _NAME_BITS) - 1)
-        twice = local[1:][((local[1:] ^ local[:-1]) <= low) & (local[1:] != local[:-1])] >> np.uint64(64 - _NAME_BITS)
+        local = np.sort(names << np.uint64(64 - name_bits) | rank.astype(np.uint64))
+        low = np.uint64((1 << 64 - name_bits) - 1)
+        twice = local[1:][((local[1:] ^ local[:-1]) <= low) & (local[1:] != local[:-1])] >> np.uint64(64 - name_bits)
         # A table of some of the bits may let a few more pass, which costs only time.
         table, mask = np.zeros(1 << 24, bool), np.uint64((1 << 24) - 1)
         table[(shared & mask).astype(np.int64)] = table[(twice & mask).astype(np.int64)] = True
         tied = block.tied(places[table[(names & mask).astype(np.int64)]])
-        strings = _distinct(_hashed(block.data, np.flatnonzero(tied), LENGTH))
-        return _rows([(b, number, _HASHES, pack(v)) for b, v in _by_bucket(strings, 64, bucket_bits)]
+        strings = _distinct(_hashed(block.data, np.flatnonzero(tied), LENGTH) >> np.uint64(64 - _STRING_BITS))
+        return _rows([(b, number, _HASHES, pack(v)) for b, v in _by_bucket(strings, _STRING_BITS, bucket_bits)]
                      + [(number % (1 << bucket_bits), number, kind, data) for kind, data in (
                          (_COPIES, copies.tobytes()), (_TIED, np.packbits(tied).tobytes()))])
 
@@ -287,16 +300,16 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         gone = np.zeros(len(data) + 1, np.int32)
         if tied := _notes(notes, _TIED):
             starts = np.flatnonzero(np.unpackbits(np.frombuffer(tied[0][1], np.uint8), count=len(data)))
-            strings = _hashed(data, starts, LENGTH)
+            strings = _hashed(data, starts, LENGTH) >> np.uint64(64 - _STRING_BITS)
             distinct = _distinct(strings)
             earlier = distinct[_answers(notes, len(distinct))]
             # What an earlier block has comes first, before all texts of this one.
-            rank = np.append(np.full(len(earlier), -1), np.repeat(block.rank, size)[starts])
+            rank = np.append(np.full(len(earlier), -1), block.rank[np.searchsorted(offsets, starts, "right") - 1])
             first = first_seen(np.append(earlier, strings))
             repeated = starts[(rank[first] < rank)[len(earlier):]]
             gone[repeated] += 1
             gone[repeated + LENGTH] -= 1
-        removed = np.cumsum(gone[:-1]) > 0
+        removed = np.cumsum(gone[:-1], dtype=np.int32) > 0
         removed |= np.repeat((size >= LENGTH) & np.isin(texts["_key"].to_numpy(), copies), size)
         begins = removed.copy()
         begins[1:] &= ~removed[:-1]
@@ -310,7 +323,16 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         return pa.table([texts[f"_c{i}"] for i in range(len(carry))] + made,
                         names=[f"_c{i}" for i in range(len(carry))] + [f.name for f in results])
 
-    by_block = source.groupBy("block")
+    place = source.columns.index("_text")
+
+    def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = pa.array([write(t.as_py().encode()) for t in batch.column(place)], pa.binary())
+            yield batch.set_column(place, "_text", texts)
+
+    pressed = T.StructType([T.StructField("_text", T.BinaryType()) if f.name == "_text" else f for f in source.schema])
+    by_block = source.mapInArrow(press, pressed).groupBy("block")
     names = by_block.cogroup(copied.mapInArrow(note, EXCHANGE).groupBy("block")).applyInArrow(name_cover, EXCHANGE)
     shared = names.groupBy("bucket").applyInArrow(lambda t: compare_bucket(t, False), EXCHANGE)
     strings = by_block.cogroup(shared.groupBy("block")).applyInArrow(sort_tied, EXCHANGE)
