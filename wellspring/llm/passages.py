@@ -67,22 +67,26 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def _hashed(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place on, read eight at a time."""
+    """Hash of the ``length`` bytes from each place on, read eight at a time and
+    for a part of the places at once, which keeps what is in between small."""
     words = np.ndarray((max(len(data) - 7, 0),), "<u8", np.ascontiguousarray(data), strides=(1,))
-    out = np.full(len(places), length, np.uint64)
-    for at in [*range(0, length - 8, 8), length - 8]:
-        out ^= words[places + at]
-        out *= np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return mix(out)
+    hashes = np.full(len(places), length, np.uint64)
+    for low in range(0, len(places), 1 << 18):
+        part, out = places[low:low + (1 << 18)], hashes[low:low + (1 << 18)]
+        for at in [*range(0, length - 8, 8), length - 8]:
+            out ^= words[part + at]
+            out *= np.uint64(0x9E3779B97F4A7C15)
+            out ^= out >> np.uint64(29)
+        out[:] = mix(out)
+    return hashes
 
 
 def first_seen(values: np.ndarray) -> np.ndarray:
     """For each value, where it occurs first. Values share a table by some of
     their bits; those that lose their place to another try again with others."""
-    first = np.arange(len(values))
+    first = np.arange(len(values), dtype=np.int32)
     live = first
-    table = np.zeros(1 << max(4, int(len(values)).bit_length()), np.int64)
+    table = np.zeros(1 << max(4, int(len(values)).bit_length()), np.int32)
     mask, shift = np.uint64(len(table) - 1), 0
     while len(live):
         own = values[live]
@@ -119,23 +123,24 @@ class Block:
 
     def names(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(place, name, rank)`` of the usable texts' cover places, names of ``bits`` bits."""
-        period = np.isin(np.arange(PERIOD), COVER)
-        size = np.diff(self.offsets).astype(np.int32)
-        inner = np.arange(len(self.data), dtype=np.int32) - np.repeat(self.offsets[:-1].astype(np.int32), size)
-        fits = (inner <= np.repeat(np.where(self.usable, size - NAMED, -1).astype(np.int32), size)) & period[inner % PERIOD]
-        places = np.flatnonzero(fits)
-        names = _hashed(self.data, places, NAMED) >> np.uint64(64 - bits)
-        return places, names, self.rank[np.searchsorted(self.offsets, places, "right") - 1]
+        size = np.diff(self.offsets)
+        grid = np.flatnonzero(np.isin(np.arange(size.max(initial=0)) % PERIOD, COVER)).astype(np.int32)
+        count = np.where(self.usable, np.searchsorted(grid, size - NAMED, "right"), 0)
+        places = np.concatenate([grid[:0], *[grid[:n] + np.int32(at) for n, at in zip(count, self.offsets, strict=False)]])
+        return places, _hashed(self.data, places, NAMED) >> np.uint64(64 - bits), np.repeat(self.rank, count)
 
     def tied(self, places: np.ndarray) -> np.ndarray:
         """Whether each byte starts a suffix that meets one of ``places`` within
         a period and has a whole match's length left."""
-        size = np.diff(self.offsets)
-        change = np.zeros(len(self.data) + 1, np.int32)
+        # No byte has more than six such places ahead.
+        change = np.zeros(len(self.data) + 1, np.int8)
         np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)
         np.add.at(change, places + 1, -1)
-        left = np.repeat(self.offsets[1:].astype(np.int32), size) - np.arange(len(self.data), dtype=np.int32)
-        return (np.cumsum(change[:-1], dtype=np.int32) > 0) & (left >= LENGTH) & np.repeat(self.usable, size)
+        fits = np.repeat(self.usable, np.diff(self.offsets))
+        ends = self.offsets[1:][self.usable]
+        for left in range(1, LENGTH):
+            fits[ends - left] = False
+        return (np.cumsum(change[:-1], dtype=np.int8) > 0) & fits
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -297,7 +302,8 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         block = Block.read(texts, copies)
         data, offsets = block.data, block.offsets
         size = np.diff(offsets)
-        gone = np.zeros(len(data) + 1, np.int32)
+        # No byte lies in more than 50 of the strings.
+        gone = np.zeros(len(data) + 1, np.int8)
         if tied := _notes(notes, _TIED):
             starts = np.flatnonzero(np.unpackbits(np.frombuffer(tied[0][1], np.uint8), count=len(data)))
             strings = _hashed(data, starts, LENGTH) >> np.uint64(64 - _STRING_BITS)
@@ -309,7 +315,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
             repeated = starts[(rank[first] < rank)[len(earlier):]]
             gone[repeated] += 1
             gone[repeated + LENGTH] -= 1
-        removed = np.cumsum(gone[:-1], dtype=np.int32) > 0
+        removed = np.cumsum(gone[:-1], dtype=np.int8) > 0
         removed |= np.repeat((size >= LENGTH) & np.isin(texts["_key"].to_numpy(), copies), size)
         begins = removed.copy()
         begins[1:] &= ~removed[:-1]
