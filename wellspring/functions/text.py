@@ -13,7 +13,7 @@ def bool_to_text(c: str | Column) -> Column:
 
 
 def name_key(c: str | Column) -> Column:
-    """Matching key for a free-text name: trimmed, inner runs of white space
-    collapsed to one space, lower-cased."""
+    """Matching key for a free-text name: runs of white space collapsed to one
+    space, trimmed, lower-cased."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))

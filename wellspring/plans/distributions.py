@@ -97,7 +97,7 @@ FROM f {'LEFT JOIN t ON ' + ' AND '.join(f'f.{c.strip()} = t.{c.strip()}' for c
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot statistics of every numeric column of the labelled table."""
-    return D.box_stats(_cells(labelled(spark, base), _NUMERIC), ["column"])
+    return D.with_empty(D.box_stats(_cells(labelled(spark, base), _NUMERIC), ["column"]), _NUMERIC)
 
 
 BOX_STATS_SQL = 'SELECT col AS "column", * EXCLUDE (col) FROM (' + _box_sql("\nUNION ALL\n".join(

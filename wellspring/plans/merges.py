@@ -53,10 +53,10 @@ def _typed_sql(c: str, t: str) -> str:
     tokens = ", ".join(f"'{x}'" for x in MISSING_TOKENS)
     v = f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
     if t == "bigint":
-        return (f"CASE WHEN regexp_full_match(trim({v}), '{BIGINT_TEXT[1:-1]}') "
+        return (f"CASE WHEN regexp_full_match(trim({v}), '{BIGINT_TEXT[1:-2]}') "
                 f"THEN TRY_CAST(regexp_extract(trim({v}), '^([+-]?[0-9]+)', 1) AS BIGINT) END")
     if t == "double":
-        return f"CASE WHEN regexp_full_match(trim({v}), '{DOUBLE_TEXT[1:-1]}') THEN TRY_CAST(trim({v}) AS DOUBLE) END"
+        return f"CASE WHEN regexp_full_match(trim({v}), '{DOUBLE_TEXT[1:-2]}') THEN TRY_CAST(trim({v}) AS DOUBLE) END"
     if t == "boolean":
         return (f"CASE WHEN {v} IN ('True', 'true', 'TRUE') THEN TRUE "
                 f"WHEN {v} IN ('False', 'false', 'FALSE') THEN FALSE END")

@@ -10,9 +10,9 @@ from wellspring.schema import REGISTER_COLUMNS
 # Missing-value tokens of a delivery, matched exactly and case-sensitively.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "None", "null", "NULL", "NaN", "nan")
 # Whole numbers: optional sign, digits, optionally '.' and only zeros.
-BIGINT_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+BIGINT_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 # Decimal or exponent numbers.
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TRUE_TEXT = ("True", "true", "TRUE")
 FALSE_TEXT = ("False", "false", "FALSE")
 

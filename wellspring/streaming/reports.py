@@ -12,9 +12,6 @@ from wellspring.schema import REPORTS_SCHEMA
 from wellspring.session import run_folder
 from wellspring.streaming.tables import BatchLog, SnapshotTable
 
-# Resent copies carry the same arrival time, so deduplication state for a
-# report can be dropped once the watermark passes its arrival plus this.
-DEDUP_DELAY = "7 days"
 # Arrival order of the stream.
 ARRIVAL = ["received_at", "report_id"]
 # Order of a point's reports by observation.
@@ -30,11 +27,11 @@ def source_glob(path: str) -> str:
 
 def report_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """The report stream, one micro-batch per arriving file, resent copies
-    dropped (watermark-bounded state keyed by report and arrival time)."""
+    dropped. Files may come in any order, so every report id seen is kept in the
+    stream's state; a time limit on it would lose reports from older files."""
     raw = (spark.readStream.schema(REPORTS_SCHEMA).option("maxFilesPerTrigger", max_files)
                 .parquet(source_glob(path)))
-    return (raw.withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicates(["report_id", "received_at"]))
+    return raw.dropDuplicates(["report_id"])
 
 
 def run_stream(stream: DataFrame, folder: str, handler) -> None:
