@@ -81,25 +81,6 @@ def _hashed(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def first_seen(values: np.ndarray) -> np.ndarray:
-    """For each value, where it occurs first. Values share a table by some of
-    their bits; those that lose their place to another try again with others."""
-    first = np.arange(len(values), dtype=np.int32)
-    live = first
-    table = np.zeros(1 << max(4, int(len(values)).bit_length()), np.int32)
-    mask, shift = np.uint64(len(table) - 1), 0
-    while len(live):
-        own = values[live]
-        slot = ((own >> np.uint64(shift % 40)) * np.uint64(2 * shift + 1) & mask).astype(np.int64)
-        table[slot[::-1]] = live[::-1]
-        found = table[slot]
-        same = values[found] == own
-        first[live[same]] = found[same]
-        live = live[~same]
-        shift += 7
-    return first
-
-
 @dataclass
 class Block:
     """The texts of one block in the order of their ids."""
@@ -129,6 +110,12 @@ class Block:
         places = np.concatenate([grid[:0], *[grid[:n] + np.int32(at) for n, at in zip(count, self.offsets, strict=False)]])
         return places, _hashed(self.data, places, NAMED) >> np.uint64(64 - bits), np.repeat(self.rank, count)
 
+    def strings(self, places: np.ndarray) -> np.ndarray:
+        """Hashes of the whole strings that start at ``places``."""
+        hashes = _hashed(self.data, places, LENGTH)
+        hashes >>= np.uint64(64 - _STRING_BITS)
+        return hashes
+
     def tied(self, places: np.ndarray) -> np.ndarray:
         """Whether each byte starts a suffix that meets one of ``places`` within
         a period and has a whole match's length left."""
@@ -143,11 +130,17 @@ class Block:
         return (np.cumsum(change[:-1], dtype=np.int8) > 0) & fits
 
 
+def _fresh(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values differs from the one before it."""
+    fresh = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    return fresh
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    fresh = np.ones(len(values), bool)
-    fresh[1:] = values[1:] != values[:-1]
-    return values[fresh]
+    """The distinct values in order. ``values`` are sorted in place."""
+    values.sort()
+    return values[_fresh(values)]
 
 
 def _by_bucket(values: np.ndarray, bits: int, bucket_bits: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -193,16 +186,18 @@ def compare_bucket(table: pa.Table, earlier: bool) -> pa.Table:
     if not blocks:
         return notes
     bits = max(1, (len(blocks) - 1).bit_length())
-    parts = [unpack(d.as_py()) for d in asked["data"]]
-    sizes = [len(p) for p in parts]
     # Without the bucket's own bits, there is room for the sender.
     low = np.uint64((1 << bits) - 1)
-    both = np.sort(np.concatenate([p << np.uint64(bits) | np.uint64(i) for i, p in enumerate(parts)]))
+    parts = [unpack(d.as_py()) << np.uint64(bits) | np.uint64(i) for i, d in enumerate(asked["data"])]
+    sizes, both = [len(p) for p in parts], np.concatenate(parts)
+    del parts
+    both.sort()
     same = (both[1:] ^ both[:-1]) <= low
     seen = np.append(False, same)
     if not earlier:
         seen[:-1] |= same
-    seen = seen[np.argsort((both & low).astype(np.uint16 if bits <= 16 else np.uint64), kind="stable")]
+    both &= low
+    seen = seen[np.argsort(both.astype(np.uint16) if bits <= 16 else both, kind="stable")]
     bucket = table["bucket"][0].as_py()
     answers = [(bucket, block, _BITS, len(part).to_bytes(4, "little") + np.packbits(part).tobytes())
                for block, part in zip(blocks, np.split(seen, np.cumsum(sizes)[:-1]), strict=True)]
@@ -281,7 +276,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         number, copies = texts["block"][0].as_py(), _copies(notes)
         block = Block.read(texts.sort_by("_key"), copies)
         places, names, rank = block.names(name_bits)
-        distinct = _distinct(names)
+        distinct = _distinct(names.copy())
         shared = distinct[_answers(notes, len(distinct))]
         # Names that two texts of this very block have.
         local = np.sort(names << np.uint64(64 - name_bits) | rank.astype(np.uint64))
@@ -291,7 +286,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         table, mask = np.zeros(1 << 24, bool), np.uint64((1 << 24) - 1)
         table[(shared & mask).astype(np.int64)] = table[(twice & mask).astype(np.int64)] = True
         tied = block.tied(places[table[(names & mask).astype(np.int64)]])
-        strings = _distinct(_hashed(block.data, np.flatnonzero(tied), LENGTH) >> np.uint64(64 - _STRING_BITS))
+        strings = _distinct(block.strings(np.flatnonzero(tied).astype(np.int32)))
         return _rows([(b, number, _HASHES, pack(v)) for b, v in _by_bucket(strings, _STRING_BITS, bucket_bits)]
                      + [(number % (1 << bucket_bits), number, kind, data) for kind, data in (
                          (_COPIES, copies.tobytes()), (_TIED, np.packbits(tied).tobytes()))])
@@ -305,14 +300,17 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
         # No byte lies in more than 50 of the strings.
         gone = np.zeros(len(data) + 1, np.int8)
         if tied := _notes(notes, _TIED):
-            starts = np.flatnonzero(np.unpackbits(np.frombuffer(tied[0][1], np.uint8), count=len(data)))
-            strings = _hashed(data, starts, LENGTH) >> np.uint64(64 - _STRING_BITS)
-            distinct = _distinct(strings)
-            earlier = distinct[_answers(notes, len(distinct))]
-            # What an earlier block has comes first, before all texts of this one.
-            rank = np.append(np.full(len(earlier), -1), block.rank[np.searchsorted(offsets, starts, "right") - 1])
-            first = first_seen(np.append(earlier, strings))
-            repeated = starts[(rank[first] < rank)[len(earlier):]]
+            starts = np.flatnonzero(np.unpackbits(np.frombuffer(tied[0][1], np.uint8), count=len(data))).astype(np.int32)
+            strings = block.strings(starts)
+            # Equal strings come to stand together, those of smaller ids first.
+            order = np.argsort(strings, kind="stable")
+            fresh = _fresh(strings[order])
+            del strings
+            rank = block.rank[np.searchsorted(offsets, starts, "right") - 1].astype(np.int32)[order]
+            starts = starts[order]
+            # What an earlier block has comes before all texts of this one.
+            first = np.where(_answers(notes, int(fresh.sum())), np.int32(-1), rank[fresh])
+            repeated = starts[first[np.cumsum(fresh, dtype=np.int32) - 1] < rank]
             gone[repeated] += 1
             gone[repeated + LENGTH] -= 1
         removed = np.cumsum(gone[:-1], dtype=np.int8) > 0
