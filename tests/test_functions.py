@@ -122,20 +122,17 @@ def test_intake_tokens_and_numbers(spark):
     assert [r.b for r in out[9:]] == [True, None]
 
 
-def test_distributed_quantiles_match_percentile(spark):
-    from wellspring.operators.quantiles import CONF_KEY, quantiles
+def test_quantiles_match_percentile(spark):
+    from wellspring.operators.quantiles import quantiles
     # Made-up values: repeats, a constant group, a single-value group, nulls.
     rows = [("a", float(v)) for v in (5, 1, 1, 3, 9, 9, 9, 2)] + [("b", 4.0)] * 5 + \
         [("c", 7.0), ("c", None), ("d", None)]
     cells = spark.createDataFrame(rows, "k string, value double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    direct = {r.k: (r.n, r.q) for r in quantiles(cells, ["k"], qs).collect()}
-    spark.conf.set(CONF_KEY, "0")
-    try:
-        dist = {r.k: (r.n, r.q) for r in quantiles(cells, ["k"], qs).collect()}
-        whole = quantiles(cells, [], qs).first()
-    finally:
-        spark.conf.unset(CONF_KEY)
+    direct = {r.k: (r.n, r.q) for r in cells.where("value IS NOT NULL").groupBy("k").agg(
+        F.count("value").alias("n"), F.percentile("value", F.array(*[F.lit(q) for q in qs])).alias("q")).collect()}
+    dist = {r.k: (r.n, r.q) for r in quantiles(cells, ["k"], qs).collect()}
+    whole = quantiles(cells, [], qs).first()
     assert dist.keys() == direct.keys()
     for k in direct:
         assert dist[k][0] == direct[k][0]
@@ -160,3 +157,13 @@ def test_pivot_mean_and_sort_rows(spark):
     assert out == {"a": (1.5, None), "b": (None, 4.0)}
     firsts = sort_rows(spark.createDataFrame([(None,), (2,), (1,)], "k bigint"), ["k"], False, 2).collect()
     assert [r.k for r in firsts] == [2, 1]
+
+
+def test_crosstab_of_many_values(spark):
+    from wellspring.operators.grouped import crosstab_counts
+    # Made-up table: 10,001 column values, all in group 0 and one in group 1.
+    df = spark.range(10_001).selectExpr("0 AS r", "concat('v', id) AS c").union(
+        spark.createDataFrame([(1, "v7"), (1, "v7"), (1, None)], "r int, c string"))
+    out = crosstab_counts(df, "r", "c")
+    assert out.count() == 20_002
+    assert {(r.r, r.c): r.rows for r in out.where("r = 1 AND rows > 0").collect()} == {(1, "v7"): 2}

@@ -40,11 +40,11 @@ def test_top_k_is_distributed(spark, small):
 def _analysis_jobs():
     import inspect
 
-    from wellspring.plans import cleaning, distributions, loading
+    from wellspring.plans import breakdowns, cleaning, distributions, loading
     from wellspring.plans import outcomes as o
     from wellspring.plans import profiling as p
     jobs = []
-    for mod in (loading, cleaning, p, o, distributions):
+    for mod in (loading, cleaning, p, o, distributions, breakdowns):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "base"] \

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on values collected to the driver to name pivot columns.
-MAX_PIVOT_VALUES = 10_000
-
 
 def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` (no gaps; ties broken by the order).
@@ -27,33 +24,25 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") ->
     return rank_by(top, order, name)
 
 
-def pivot_values(df: DataFrame, col: str) -> list:
-    """Distinct non-null values of ``col`` in code-point order, for use as
-    pivot columns. Fails if there are more than ``MAX_PIVOT_VALUES``."""
-    rows = (df.where(F.col(col).isNotNull()).select(col).distinct()
-              .orderBy(col).limit(MAX_PIVOT_VALUES + 1).collect())
-    if len(rows) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values to pivot")
-    return [r[0] for r in rows]
-
-
 def counts_zero_filled(df: DataFrame, row_keys: Sequence[str], col: str,
-                       values: Sequence, count_name: str = "rows") -> DataFrame:
-    """Counts per (row keys, col) for every row-key group and every value in
-    ``values``, 0 where a pair never occurs (a pivot, then back to long).
-
-    The pivot runs on each value's position in ``values``, so values that
-    differ only in case still get their own column."""
-    values = list(values)
-    pos = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(col))
-    wide = (df.withColumn("_pos", pos).groupBy(*row_keys)
-              .pivot("_pos", list(range(1, len(values) + 1)))
-              .agg(F.count(F.lit(1))))
-    pairs = F.array(*[
-        F.struct(F.lit(v).alias(col),
-                 F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("bigint").alias(count_name))
-        for i, v in enumerate(values, start=1)])
-    return wide.select(*row_keys, F.inline(pairs))
+                       values: Column | None = None, within: Sequence[str] = (),
+                       count_name: str = "rows") -> DataFrame:
+    """Counts per (row keys, col) over rows where all are set, 0 where a row-key
+    group lacks a value.
+
+    The values are those of the array ``values``, or else those that occur: in the
+    whole table, or among rows that share the row keys ``within``. Every later step
+    works on the counts, so the table is grouped once, however many values it has."""
+    counts = df.groupBy(*row_keys, col).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
+    rows = counts.select(*row_keys).distinct()
+    if within:
+        found = counts.groupBy(*within).agg(F.collect_set(col).alias("_values"))
+        rows, values = rows.join(found, list(within)), F.col("_values")
+    elif values is None:
+        values = counts.agg(F.collect_set(col)).scalar()
+    grid = rows.select(*row_keys, F.explode(values).alias(col))
+    return grid.join(counts, [*row_keys, col], "left").select(
+        *row_keys, col, F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))
 
 
 def ci_bounds(rate: Column, n: Column, z: float = 1.96) -> tuple[Column, Column]:

@@ -70,11 +70,11 @@ def quartiles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return quantiles(cells, keys, [0.25, 0.5, 0.75]).withColumnRenamed("q", "_q")
 
 
-def with_empty(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``stats`` with a row for each of ``columns``: one without values has n and
-    outliers 0 and null statistics."""
-    named = stats.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column"))
-    return named.join(stats, "column", "left").select(
+def with_empty(stats: DataFrame, groups: Sequence[str], key: str = "column") -> DataFrame:
+    """``stats`` with a row for each of ``groups``, which ``key`` names: one without
+    values has n and outliers 0 and null statistics."""
+    named = stats.sparkSession.range(1).select(F.explode(F.array(*[F.lit(g) for g in groups])).alias(key))
+    return named.join(stats, key, "left").select(
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c in ("n", "outliers") else F.col(c) for c in stats.columns])
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.numeric import round_half_even
-from wellspring.operators.common import (ci_bounds, counts_zero_filled,
-                                         pivot_values, rank_by, top_n)
+from wellspring.operators.common import ci_bounds, counts_zero_filled, rank_by, top_n
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -56,10 +55,8 @@ def combination_counts(df: DataFrame, families: dict[str, Sequence[str]],
 
 
 def crosstab_counts(df: DataFrame, row: str, col: str) -> DataFrame:
-    """Two-way counts with absent cells as 0, over non-null values. The
-    column side is pivoted; its values are collected (a bounded list)."""
-    kept = df.where(_not_null([row, col]))
-    return counts_zero_filled(kept, [row], col, pivot_values(kept, col))
+    """Two-way counts with absent cells as 0, over non-null values."""
+    return counts_zero_filled(df.where(_not_null([row, col])), [row], col)
 
 
 def crosstab_shares(df: DataFrame, row: str, col: str, scale: float = 100.0) -> DataFrame:

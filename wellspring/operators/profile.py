@@ -196,7 +196,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """count, mean, sample std, min, linear-interpolated quartiles, max."""
     cols = list(cols) if cols is not None else [
         f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    from wellspring.operators.quantiles import quantiles, use_distributed
+    from wellspring.operators.quantiles import quantiles
     metrics = {
         "count": lambda c: F.count(_q(c)).cast("bigint"),
         "mean": lambda c: F.avg(_q(c)).cast("double"),
@@ -204,15 +204,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         "min": lambda c: F.min(_q(c)).cast("double"),
         "max": lambda c: F.max(_q(c)).cast("double"),
     }
-    if use_distributed(df):
-        arr = F.array(*[F.struct(F.lit(c).alias("column"), _q(c).cast("double").alias("value"))
-                        for c in cols])
-        q = quantiles(df.select(F.inline(arr)), ["column"], [0.25, 0.5, 0.75]).drop("n")
-        out = _per_column(df, metrics, cols).join(q, "column", "left")
-    else:
-        metrics["q"] = lambda c: F.percentile(_q(c).cast("double"), F.array(
-            F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        out = _per_column(df, metrics, cols)
+    arr = F.array(*[F.struct(F.lit(c).alias("column"), _q(c).cast("double").alias("value")) for c in cols])
+    q = quantiles(df.select(F.inline(arr)), ["column"], [0.25, 0.5, 0.75]).drop("n")
+    out = _per_column(df, metrics, cols).join(q, "column", "left")
     return out.select("column", "count", "mean", "std", "min",
                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"),
                       F.col("q")[2].alias("p75"), "max")

@@ -1,11 +1,9 @@
-"""Exact, linearly interpolated quantiles that scale past one task.
+"""Exact, linearly interpolated quantiles of groups of any size.
 
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer. For large inputs the values are instead counted, range-partitioned
-and prefix-summed: each partition accumulates its own slice, per-partition
-totals give the offsets, and the values at the needed ranks are picked with
-a join against a small table of target ranks. The strategy is chosen from
-Catalyst's size estimate of the input.
+Values are counted, range-partitioned and prefix-summed: each partition
+accumulates its own slice, per-partition totals give the offsets, and the
+values at the needed ranks are picked with a join against a small table of
+target ranks. No task holds all values of a group.
 """
 
 from __future__ import annotations
@@ -17,34 +15,13 @@ from pyspark.sql import functions as F
 
 from wellspring.session import checkpoint_root
 
-# Inputs estimated above this many bytes use the distributed method.
-DISTRIBUTED_ABOVE_BYTES = 1 << 30
-CONF_KEY = "wellspring.quantiles.distributedAboveBytes"
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def use_distributed(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get(CONF_KEY, str(DISTRIBUTED_ABOVE_BYTES)))
-    return estimated_bytes(df) > limit
-
 
 def quantiles(cells: DataFrame, keys: Sequence[str], qs: Sequence[float],
               value: str = "value") -> DataFrame:
     """``keys, n, q`` where ``q`` is the array of quantiles ``qs`` of the
     non-null ``value`` per key group (linear interpolation at q(n-1))."""
     vals = cells.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    if not use_distributed(cells):
-        return vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.percentile("_v", F.array(*[F.lit(q) for q in qs])).alias("q"))
-    return _distributed(vals, list(keys), list(qs))
-
-
-def _distributed(vals: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+    keys = list(keys)
     spark = vals.sparkSession
     checkpoint_root(spark)
     if not keys:

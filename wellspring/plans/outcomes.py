@@ -16,8 +16,7 @@ from wellspring.functions.numeric import (POPULATION_EDGES, POPULATION_LABELS,
 from wellspring.functions.status import normalize_label
 from wellspring.functions.text import name_key
 from wellspring.operators import grouped as G
-from wellspring.operators.common import (ci_bounds, counts_zero_filled,
-                                         pivot_values, rank_by)
+from wellspring.operators.common import ci_bounds, counts_zero_filled, rank_by
 from wellspring.operators.joins import keys_top_by_count, semi_join_keys
 from wellspring.plans.base import (attached, filled, labelled, with_age_2026,
                                    with_failed, with_validated_age)
@@ -115,10 +114,7 @@ def outcome_shares_by_feature(spark: SparkSession, base: str,
     arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
                     for f in features])
     cells = df.select(F.inline(arr), "status_group").where(F.col("value").isNotNull())
-    statuses = pivot_values(cells, "status_group")
-    filled_counts = counts_zero_filled(cells, ["feature", "value"], "status_group", statuses)
-    occurring = cells.select("feature", "status_group").distinct()
-    out = filled_counts.join(F.broadcast(occurring), ["feature", "status_group"], "left_semi")
+    out = counts_zero_filled(cells, ["feature", "value"], "status_group", within=["feature"])
     return G.share_within_group(out, ["feature", "value"], "rows").select(
         "feature", "value", "status_group", "rows", "share_pct")
 
@@ -277,7 +273,7 @@ FROM ({LABELLED_SQL}) j JOIN (SELECT * FROM r WHERE rank <= 10) w
   ON coalesce(j.management, 'unknown') = w.management AND j.payment_type = w.payment_type
 """
 
-_VALIDATED_AGE_SQL = """
+VALIDATED_AGE_SQL = """
 CASE WHEN regexp_matches(date_recorded, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
       AND year(try_strptime(date_recorded, '%Y-%m-%d')) - nullif(construction_year, 0) BETWEEN 0 AND 100
      THEN year(try_strptime(date_recorded, '%Y-%m-%d')) - nullif(construction_year, 0) END
@@ -294,7 +290,7 @@ def mean_age_by_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 MEAN_AGE_BY_STATUS_SQL = f"""
-WITH j AS (SELECT lower(status_group) AS status_group, {_VALIDATED_AGE_SQL} AS age FROM ({LABELLED_SQL}))
+WITH j AS (SELECT lower(status_group) AS status_group, {VALIDATED_AGE_SQL} AS age FROM ({LABELLED_SQL}))
 SELECT status_group, count(*)::BIGINT AS rows, count(age)::BIGINT AS aged_rows, avg(age) AS mean_age
 FROM j WHERE status_group IS NOT NULL GROUP BY status_group
 """
@@ -310,7 +306,7 @@ def age_pivot_by_extraction_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 AGE_PIVOT_BY_EXTRACTION_STATUS_SQL = f"""
-WITH j AS (SELECT extraction_type_group, lower(status_group) AS status_group, {_VALIDATED_AGE_SQL} AS age
+WITH j AS (SELECT extraction_type_group, lower(status_group) AS status_group, {VALIDATED_AGE_SQL} AS age
            FROM ({LABELLED_SQL}))
 SELECT extraction_type_group, status_group, count(*)::BIGINT AS rows, round_even(avg(age), 1) AS mean_age
 FROM j WHERE extraction_type_group IS NOT NULL AND status_group IS NOT NULL
@@ -325,7 +321,7 @@ def failure_rate_by_age(spark: SparkSession, base: str) -> DataFrame:
 
 
 FAILURE_RATE_BY_AGE_SQL = f"""
-WITH j AS (SELECT {_VALIDATED_AGE_SQL} AS pump_age, {FAILED_SQL} AS f FROM ({LABELLED_SQL}))
+WITH j AS (SELECT {VALIDATED_AGE_SQL} AS pump_age, {FAILED_SQL} AS f FROM ({LABELLED_SQL}))
 SELECT pump_age::BIGINT AS pump_age, count(*)::BIGINT AS rows, sum(f)::BIGINT AS failed,
        sum(f) / count(*) AS failure_rate
 FROM j WHERE pump_age IS NOT NULL GROUP BY pump_age
@@ -338,7 +334,7 @@ def population_band_status_counts(spark: SparkSession, base: str) -> DataFrame:
         bin_numeric("population", POPULATION_EDGES, POPULATION_LABELS).alias("band"),
         normalize_label("status_group").alias("status_group"))
     df = df.where(F.col("band").isNotNull() & F.col("status_group").isNotNull())
-    out = counts_zero_filled(df, ["status_group"], "band", list(POPULATION_LABELS))
+    out = counts_zero_filled(df, ["status_group"], "band", F.array(*[F.lit(b) for b in POPULATION_LABELS]))
     order = F.create_map(*[x for i, b in enumerate(POPULATION_LABELS, 1)
                            for x in (F.lit(b), F.lit(i))])
     return out.select("band", order[F.col("band")].cast("bigint").alias("band_order"),
@@ -390,21 +386,35 @@ SELECT j.* FROM j WHERE region IN (SELECT region FROM t)
 """
 
 
+def with_name_key(df: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_key``, under which spellings of one name meet, and leave out
+    rows whose name is unknown."""
+    key = f"{name}_key"
+    return df.withColumn(key, name_key(name)).where(F.col(key).isNotNull() & ~F.col(key).isin("", "0", "-"))
+
+
+def _reliability_ranking(spark: SparkSession, base: str, name: str, min_rows: int) -> DataFrame:
+    key = f"{name}_key"
+    rates = G.failure_rate(with_name_key(with_failed(labelled(spark, base)), name), [key]).where(F.col("rows") >= min_rows)
+    lo, hi = ci_bounds(F.col("failure_rate"), F.col("rows"))
+    rates = rates.withColumn("ci_low", lo).withColumn("ci_high", hi)
+    out = rank_by(rates, [F.col("failure_rate").desc(), F.col(key).asc()])
+    return out.select(key, "rows", "failed", "failure_rate", "ci_low", "ci_high", "rank")
+
+
 def installer_reliability_ranking(spark: SparkSession, base: str, min_rows: int = 50) -> DataFrame:
     """Installers ranked by failure rate with a 95% interval; spelling
     variants merged by a normalised name key; small installers ignored."""
-    df = with_failed(labelled(spark, base)).withColumn("installer_key", name_key("installer"))
-    df = df.where(F.col("installer_key").isNotNull()
-                  & ~F.col("installer_key").isin("", "0", "-"))
-    rates = G.failure_rate(df, ["installer_key"]).where(F.col("rows") >= min_rows)
-    lo, hi = ci_bounds(F.col("failure_rate"), F.col("rows"))
-    rates = rates.withColumn("ci_low", lo).withColumn("ci_high", hi)
-    out = rank_by(rates, [F.col("failure_rate").desc(), F.col("installer_key").asc()])
-    return out.select("installer_key", "rows", "failed", "failure_rate", "ci_low", "ci_high", "rank")
+    return _reliability_ranking(spark, base, "installer", min_rows)
+
+
+def funder_reliability_ranking(spark: SparkSession, base: str, min_rows: int = 50) -> DataFrame:
+    """Funders ranked by the failure rate of their water points, as installers are."""
+    return _reliability_ranking(spark, base, "funder", min_rows)
 
 
 INSTALLER_RELIABILITY_RANKING_SQL = f"""
-WITH j AS (SELECT lower(regexp_replace(trim(installer), '\\s+', ' ', 'g')) AS k, {FAILED_SQL} AS f
+WITH j AS (SELECT lower(trim(regexp_replace(installer, '\\s+', ' ', 'g'))) AS k, {FAILED_SQL} AS f
            FROM ({LABELLED_SQL})),
 g AS (SELECT k, count(*) AS rows, sum(f) AS failed, sum(f) / count(*) AS p FROM j
       WHERE k IS NOT NULL AND k NOT IN ('', '0', '-') GROUP BY k HAVING count(*) >= 50)
@@ -414,6 +424,7 @@ SELECT k AS installer_key, rows::BIGINT AS rows, failed::BIGINT AS failed, p AS
        row_number() OVER (ORDER BY p DESC, k) AS rank
 FROM g
 """
+FUNDER_RELIABILITY_RANKING_SQL = INSTALLER_RELIABILITY_RANKING_SQL.replace("installer", "funder")
 
 
 def regional_failure_hotspots(spark: SparkSession, base: str, min_rows: int = 50) -> DataFrame:
@@ -452,8 +463,7 @@ def top_installer_status_counts(spark: SparkSession, base: str, n: int = 10) ->
     top = keys_top_by_count(df, ["installer"], n).select(
         "installer", F.col("rank").alias("installer_rank"))
     rows = df.join(F.broadcast(top), "installer")
-    out = counts_zero_filled(rows, ["installer", "installer_rank"], "status_group",
-                             pivot_values(rows, "status_group"))
+    out = counts_zero_filled(rows, ["installer", "installer_rank"], "status_group")
     return out.select("installer", "installer_rank", "status_group", "rows")
 
 
@@ -498,8 +508,7 @@ def top_region_extraction_counts(spark: SparkSession, base: str, n: int = 5) ->
         F.coalesce("extraction_type", F.lit("missing")).alias("extraction_type"))
     top = keys_top_by_count(df, ["region"], n).select("region", F.col("rank").alias("region_rank"))
     rows = df.join(F.broadcast(top), "region")
-    out = counts_zero_filled(rows, ["region", "region_rank"], "extraction_type",
-                             pivot_values(rows, "extraction_type"))
+    out = counts_zero_filled(rows, ["region", "region_rank"], "extraction_type")
     return out.select("region", "region_rank", "extraction_type", "rows")
 
 
