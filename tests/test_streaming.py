@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -83,14 +84,16 @@ def test_alerts_handle_late_reports_across_batches(spark, odd):
     assert streamed.select("report_id").distinct().count() == streamed.count()
 
 
-def test_late_audit_carries_high_mark(spark, odd):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_late_audit_follows_arrival_not_files(spark, odd, newest_first):
     _, files = split_by_arrival(spark, odd)
+    files = files[::-1] if newest_first else files
     land = landing(files, 2)
     out = tempfile.mkdtemp(prefix="job-")
     R.late_report_audit(spark, land, out)
     add_files(land, files, 2, 4)
     streamed = R.late_report_audit(spark, land, out)
-    one_go = R.late_report_audit(spark, landing(files, 4), tempfile.mkdtemp(prefix="job-"))
+    one_go = R.stream_late_report_audit(spark, odd)
     assert sorted(streamed.collect()) == sorted(one_go.collect())
 
 

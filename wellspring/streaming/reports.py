@@ -25,13 +25,11 @@ def source_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def report_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """The report stream, one micro-batch per arriving file, resent copies
+def report_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The report stream, one micro-batch for all files that wait, resent copies
     dropped. Files may come in any order, so every report id seen is kept in the
     stream's state; a time limit on it would lose reports from older files."""
-    raw = (spark.readStream.schema(REPORTS_SCHEMA).option("maxFilesPerTrigger", max_files)
-                .parquet(source_glob(path)))
-    return raw.dropDuplicates(["report_id"])
+    return spark.readStream.schema(REPORTS_SCHEMA).parquet(source_glob(path)).dropDuplicates(["report_id"])
 
 
 def run_stream(stream: DataFrame, folder: str, handler) -> None:
@@ -195,7 +193,7 @@ def failure_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
     key = F.struct(*[F.col(c) for c in OBSERVED])
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        usable = _usable(df).select("id", "report_id", *OBSERVED[:2], "status")
+        usable = _usable(df).select("id", "report_id", *OBSERVED[:2], "status").persist()
         history.write(usable, batch_id)
         # One row per touched point: the earliest report of this batch.
         low = usable.groupBy("id").agg(F.min(key).alias("_lo"))
@@ -215,6 +213,7 @@ def failure_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
                 F.struct("reported_at", "_received_at", "report_id") >= F.col("_lo")).select("report_id")
             return prev.join(stale, "report_id", "left_anti").unionByName(fresh).select(*fresh.columns)
         alerts.commit(batch_id, merge)
+        usable.unpersist()
 
     run_stream(report_stream(spark, source), folder, handle)
     return alerts.read(_ALERT_SCHEMA + ", _received_at timestamp").select(
@@ -246,12 +245,13 @@ def region_status(spark: SparkSession, source: str, regions: DataFrame, folder:
     pairs = regions.where(F.col("region").isNotNull()).select("id", "region").distinct()
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        updates = _batch_latest(df)
+        updates = _batch_latest(df).persist()
         before = status.read(before=batch_id)
         status.commit(batch_id, lambda prev: _latest_merge(prev, updates))
         after = status.read().join(updates.select("id"), "id", "left_semi")
         delta = _region_delta(before, after, pairs)
         figures.commit(batch_id, lambda prev: _apply_delta(prev, delta))
+        updates.unpersist()
 
     run_stream(report_stream(spark, source), folder, handle)
     return figures.read("region string, points bigint, failed_points bigint, failed_share double")
@@ -313,26 +313,16 @@ LATENESS_ALLOWANCE_SECONDS = 7 * 24 * 3600
 
 def late_report_audit(spark: SparkSession, source: str, folder: str,
                       allowance_seconds: int = LATENESS_ALLOWANCE_SECONDS) -> DataFrame:
-    """Route reports older than (newest observation seen so far - allowance)
-    to a side table; the newest observation time carries across batches."""
-    on_time = BatchLog(spark, f"{folder}/on_time")
-    late = BatchLog(spark, f"{folder}/late")
-    marks = SnapshotTable(spark, f"{folder}/high_mark")
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        prev = marks.read(before=batch_id)
-        mark = None if prev is None else prev.first()["mark"]
-        flagged = flag_late(df, mark, allowance_seconds).persist()
-        on_time.write(flagged.where(~F.col("late")).drop("late"), batch_id)
-        late.write(flagged.where(F.col("late")).drop("late"), batch_id)
-        marks.commit(batch_id, lambda _: flagged.agg(
-            F.greatest(F.max("reported_at"),
-                       F.lit(mark).cast("timestamp")).alias("mark")))
-        flagged.unpersist()
-
-    run_stream(report_stream(spark, source), folder, handle)
-    rows = on_time.read(REPORTS_SCHEMA).withColumn("late", F.lit(False)).unionByName(
-        late.read(REPORTS_SCHEMA).withColumn("late", F.lit(True)))
+    """Route reports that were observed longer than the allowance before the newest
+    observation known at their arrival to a side table, and count them per channel.
+
+    Arrival times settle what was known, not the order of the files. An older file
+    can thus change earlier answers, so all landed reports are judged when new ones
+    have come."""
+    rows = flag_late(land_reports(spark, source, folder), allowance_seconds)
+    landed = BatchLog(spark, f"{folder}/reports").batches()
+    if landed:
+        SnapshotTable(spark, f"{folder}/late").commit(landed[-1], lambda _: rows.where("late").drop("late"))
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
     return rows.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
@@ -341,12 +331,11 @@ def late_report_audit(spark: SparkSession, source: str, folder: str,
         F.max((lag / F.lit(1_000_000)).cast("bigint")).alias("max_lag_seconds"))
 
 
-def flag_late(df: DataFrame, mark, allowance_seconds: int) -> DataFrame:
-    """``late`` per report of a micro-batch: its observation time is older
-    than the allowance before the newest observation of every report that
-    arrived earlier (earlier batches summarised by ``mark``).
+def flag_late(df: DataFrame, allowance_seconds: int) -> DataFrame:
+    """``late`` per report: its observation time is older than the allowance
+    before the newest observation of every report that arrived earlier.
 
-    The running maximum is a prefix scan over arrival order: the batch is
+    The running maximum is a prefix scan over arrival order: the reports are
     range-partitioned by arrival, each partition scans its own slice, and
     the maxima of earlier partitions are carried in from a small table."""
     from pyspark.sql import Window
@@ -361,8 +350,7 @@ def flag_late(df: DataFrame, mark, allowance_seconds: int) -> DataFrame:
     # One row per partition: bounded by the layout, so broadcast.
     carried = part_max.select("_pid", F.max("_pm").over(earlier).alias("_carry"))
     within = Window.partitionBy("_pid").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("reported_at").over(within), F.col("_carry"),
-                      F.lit(mark).cast("timestamp"))
+    seen = F.greatest(F.max("reported_at").over(within), F.col("_carry"))
     limit = F.timestamp_micros(F.unix_micros(seen) - F.lit(allowance_seconds * 1_000_000))
     return (ranged.join(F.broadcast(carried), "_pid")
                   .withColumn("late", F.coalesce(F.col("reported_at") < limit, F.lit(False)))
