@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wellspring.ml import models
 from wellspring.ml.curve import training_curve
+from wellspring.ml.features import label_index
 from wellspring.ml.oversample import oversample, oversample_minority
 from wellspring.plans.hypotheses import HYPOTHESES, hypothesis_evidence
 
@@ -26,6 +28,31 @@ def test_oversample_balances_and_interpolates(spark, odd):
     assert bad.count() == 0
 
 
+def test_synthetic_rows_are_usable(spark, odd):
+    out = oversample_minority(spark, odd).persist()
+    made = out.where("synthetic")
+    assert made.count() > 0
+    assert made.where("neighbour_id IS NULL OR neighbour_id = id").count() == 0
+    years = out.where("NOT synthetic AND construction_year != 0").agg(F.min("construction_year")).first()[0]
+    assert made.where((F.col("construction_year") != 0) & (F.col("construction_year") < years)).count() == 0
+    # Categories and codes are those of a parent.
+    kept = ["id", "status_group", "region", "region_code", "district_code", "quantity"]
+    assert made.select(kept).distinct().exceptAll(out.where("NOT synthetic").select(kept).distinct()).count() == 0
+    named = out.withColumn("label_text", F.col("status_group")).withColumn("label", label_index())
+    assert models.fit("decision_tree", named).transform(named).count() == out.count()
+    out.unpersist()
+
+
+def test_unknown_values_stay_unknown(spark):
+    # Made-up rows for the test: the year 0 means unknown.
+    rows = spark.createDataFrame([(i, "a", 2000) for i in range(6)] + [(7, "b", 0), (8, "b", 1990), (9, "b", 1994)],
+                                 "id bigint, label string, year bigint")
+    made = oversample(rows, "label", ["year"]).where("synthetic").collect()
+    assert len(made) == 3
+    assert {r.id for r in made} == {7, 8, 9}
+    assert all(r.year == 0 if r.id == 7 else 1990 <= r.year <= 1994 for r in made)
+
+
 def test_oversample_tiny_input(spark):
     # Made-up rows for the test: two classes, one of them a single row.
     rows = spark.createDataFrame([(1, "a", 1.0), (2, "a", 3.0), (3, "a", 5.0), (4, "b", 2.0)],

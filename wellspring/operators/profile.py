@@ -134,7 +134,7 @@ def zero_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "zeros": lambda c: F.count_if(_q(c) == 0).cast("bigint"),
         "total": lambda c: F.count(F.lit(1)).cast("bigint")}, cols)
     out = out.select("column", "zeros",
-                     (F.lit(100.0) * F.col("zeros") / F.col("total")).alias("zero_pct"))
+                     F.try_divide(F.lit(100.0) * F.col("zeros"), F.col("total")).alias("zero_pct"))
     return rank_by(out, [F.col("zeros").desc(), F.col("column").asc()])
 
 
@@ -379,38 +379,19 @@ def redundant_column_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, skipping nulls pair by pair; null
-    when fewer than two rows or a constant column. One pass, using Spark's
-    numerically stable co-moment aggregates."""
-    aggs = []
-    index = {}
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            x, y = _q(a), _q(b)
-            both = x.isNotNull() & y.isNotNull()
-            xs = F.when(both, x).cast("double")
-            ys = F.when(both, y).cast("double")
-            k = len(index)
-            index[(a, b)] = k
-            aggs += [F.count_if(both).alias(f"n{k}"),
-                     F.covar_samp(xs, ys).alias(f"c{k}"),
-                     F.stddev_samp(xs).alias(f"sx{k}"),
-                     F.stddev_samp(ys).alias(f"sy{k}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for (a, b), k in index.items():
-        n = F.col(f"n{k}").cast("bigint")
-        sx, sy = F.col(f"sx{k}"), F.col(f"sy{k}")
-        defined = (n >= 2) & (sx > 0) & (sy > 0)
-        if a == b:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, F.greatest(F.lit(-1.0), F.least(
-                F.lit(1.0), F.col(f"c{k}") / (sx * sy))))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             n.alias("n"), r.cast("double").alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                 n.alias("n"), r.cast("double").alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    when fewer than two rows or a constant column. Each row gives its pairs of
+    values to one aggregate by pair, folded before the shuffle, with Spark's
+    numerically stable co-moments."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    arr = F.array(*[F.struct(F.lit(i).alias("p"), _q(a).cast("double").alias("x"), _q(b).cast("double").alias("y"))
+                    for i, (a, b) in enumerate(pairs)])
+    moments = (df.select(F.inline(arr)).where("x IS NOT NULL AND y IS NOT NULL").groupBy("p")
+                 .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"),
+                      F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")))
+    both_ways = [(i, a, b) for i, (a, b) in enumerate(pairs)] + [(i, b, a) for i, (a, b) in enumerate(pairs) if a != b]
+    names = df.sparkSession.createDataFrame(both_ways, "p int, col_a string, col_b string")
+    r = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / (F.col("sx") * F.col("sy")))))
+    return names.join(moments, "p", "left").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), r).alias("r"))

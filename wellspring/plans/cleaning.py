@@ -11,7 +11,7 @@ from wellspring.functions.status import failed_flag, normalize_label
 from wellspring.operators import clean as C
 from wellspring.operators.joins import keys_top_by_count
 from wellspring.plans.base import labelled
-from wellspring.plans.reporting import observed
+from wellspring.plans.reporting import observed, reported
 from wellspring.schema import REGISTER_COLUMNS, REGISTER_NAMES
 from wellspring.sources.tables import load_register
 
@@ -47,7 +47,7 @@ REDUNDANT_COLUMNS = ["scheme_name", "payment", "extraction_type", "extraction_ty
 
 
 def repair_sentinels(spark: SparkSession, base: str) -> DataFrame:
-    """The repaired labelled table: 'unknown' fills, sentinel zeros to null,
+    """Write and return the repaired labelled table: 'unknown' fills, sentinel zeros to null,
     ten redundant columns dropped. The zero audit (all-three zeros, zero
     longitude, zero year and longitude) is counted on the way, before the
     repair, in the same pass."""
@@ -63,7 +63,7 @@ def repair_sentinels(spark: SparkSession, base: str) -> DataFrame:
         "zero_year_and_longitude": F.count_if(z("construction_year") & z("longitude"))})
     df = C.fill_constant(df, UNKNOWN_FILL_COLUMNS, "unknown")
     df = C.zero_to_null(df, REPAIR_ZERO_COLUMNS)
-    return C.drop_columns(df, REDUNDANT_COLUMNS)
+    return reported(C.drop_columns(df, REDUNDANT_COLUMNS), "repair_sentinels")
 
 
 def _repair_sql() -> str:
@@ -88,8 +88,8 @@ def drop_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct register row with its number of copies; the
     number of removed rows is reported."""
     out = C.drop_duplicate_rows(load_register(spark, base))
-    return observed(out, "drop_duplicate_rows", {
-        "rows_removed": F.sum(F.col("copies") - 1)})
+    out = observed(out, "drop_duplicate_rows", {"rows_removed": F.sum(F.col("copies") - 1)})
+    return reported(out, "drop_duplicate_rows")
 
 
 DROP_DUPLICATE_ROWS_SQL = (f"SELECT {', '.join(REGISTER_NAMES)}, count(*)::BIGINT AS copies "

@@ -7,7 +7,7 @@ so 'missing' is a category) and returned in one long frame:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.operators import distributions as D
@@ -15,6 +15,7 @@ from wellspring.operators import grouped as G
 from wellspring.plans import distributions as PD
 from wellspring.plans import outcomes as PO
 from wellspring.plans.base import filled, labelled
+from wellspring.session import written
 
 # Hypotheses and the statement each one tests.
 HYPOTHESES = {
@@ -44,20 +45,36 @@ def _long(df: DataFrame, hyp: str, evidence: str, dimension: str, category: F.Co
                      F.inline(arr))
 
 
-def _by_status(df: DataFrame, hyp: str, col: str) -> DataFrame:
-    counts = G.crosstab_counts(df, col, "status_group")
-    return _long(counts, hyp, f"{col} by status", col, F.col(col), F.col("status_group"),
-                 {"rows": F.col("rows")})
+# Features counted by status, and the hypothesis each belongs to.
+COUNTED = {"extraction_type": "H1", "region": "H3", "water_quality": "H6", "management": "H7",
+           "extraction_type_class": "H11", "quantity": "H12", "source_type": "H13"}
+
+
+def _by_status(df: DataFrame) -> DataFrame:
+    """Status counts of every counted feature in one pass; absent cells as 0."""
+    cells = F.array(*[F.struct(F.lit(h).alias("hypothesis"), F.lit(c).alias("dimension"), F.col(c).alias("category"))
+                      for c, h in COUNTED.items()])
+    counts = (df.select("status_group", F.inline(cells)).groupBy("hypothesis", "dimension", "category", "status_group")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    counts = written(counts, "status_counts")
+    grid = (counts.select("hypothesis", "dimension", "category").distinct()
+                  .join(counts.select("dimension", "status_group").distinct(), "dimension"))
+    full = grid.join(counts, ["hypothesis", "dimension", "category", "status_group"], "left").na.fill(0, ["rows"])
+    total = F.sum("rows").over(Window.partitionBy("dimension", "category"))
+    measures = F.array(F.struct(F.lit("rows").alias("measure"), F.col("rows").cast("double").alias("value")),
+                       F.struct(F.lit("share_pct").alias("measure"), (100.0 * F.col("rows") / total).alias("value")))
+    return full.withColumn("measures", measures).select(
+        "hypothesis", F.concat("dimension", F.lit(" by status")).alias("evidence"), "dimension", "category",
+        "status_group", F.inline("measures"))
 
 
 def hypothesis_evidence(spark: SparkSession, base: str) -> DataFrame:
     """One long table holding the evidence of every hypothesis."""
     df = filled(labelled(spark, base))
     parts = [
-        _by_status(df, "H1", "extraction_type"),
+        _by_status(df),
         _long(PO.top_installer_status_counts(spark, base), "H2", "top 10 installers by status",
               "installer", F.col("installer"), F.col("status_group"), {"rows": F.col("rows")}),
-        _by_status(df, "H3", "region"),
         _long(G.top_values(df, "region", 5), "H3", "top 5 regions", "region", F.col("region"),
               None, {"rows": F.col("rows"), "rank": F.col("rank")}),
         _long(PD.age_histogram_by_status(spark, base), "H4", "30-bin age histogram by status",
@@ -66,8 +83,6 @@ def hypothesis_evidence(spark: SparkSession, base: str) -> DataFrame:
         _long(PD.density_grid(spark, base), "H5", "population by static head grid by status",
               "population_bin,amount_tsh_bin", F.concat_ws(",", "x_bin", "y_bin"),
               F.col("status_group"), {"rows": F.col("rows")}),
-        _by_status(df, "H6", "water_quality"),
-        _by_status(df, "H7", "management"),
         _long(PO.installer_mean_age_by_status(spark, base), "H8",
               "mean age of the top 5 installers by status", "installer", F.col("installer"),
               F.col("status_group"), {"rows": F.col("rows"), "mean_age": F.col("mean_age")}),
@@ -79,11 +94,6 @@ def hypothesis_evidence(spark: SparkSession, base: str) -> DataFrame:
               "population", F.lit("population"), F.col("status_group"),
               {m: F.col(m) for m in ("p25", "median", "p75", "fence_low", "fence_high",
                                      "whisker_low", "whisker_high", "outliers", "n")}),
-        _by_status(df, "H11", "extraction_type_class"),
-        _by_status(df, "H12", "quantity"),
-        _long(G.crosstab_shares(df, "source_type", "status_group"), "H13",
-              "status shares by source type", "source_type", F.col("source_type"),
-              F.col("status_group"), {"rows": F.col("rows"), "share_pct": F.col("share_pct")}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from wellspring.operators.clean import drop_unlabelled as _drop_unlabelled
 from wellspring.plans.base import attached, labelled
-from wellspring.plans.reporting import observed
+from wellspring.plans.reporting import observed, reported
 
 
 def load_join_train(spark: SparkSession, base: str) -> DataFrame:
-    """The training table: typed values inner-joined to labels on id. Its
-    row and column counts are reported when the job runs."""
+    """The training table, written: typed values inner-joined to labels on id.
+    Its row and column counts are logged."""
     df = labelled(spark, base)
-    return observed(df, "load_join_train", {
-        "rows": F.count(F.lit(1)), "columns": F.lit(len(df.columns))})
+    df = observed(df, "load_join_train", {"rows": F.count(F.lit(1)), "columns": F.max(F.lit(len(df.columns)))})
+    return reported(df, "load_join_train")
 
 
 LOAD_JOIN_TRAIN_SQL = ("SELECT v.*, l.status_group FROM train_values v "

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.status import usable_status
-from wellspring.plans.reporting import observed
+from wellspring.plans.reporting import log, observed, report, reported
 from wellspring.schema import REGISTER_NAMES
 from wellspring.session import run_folder
 from wellspring.sources.intake import (BIGINT_TEXT, DOUBLE_TEXT, MISSING_TOKENS,
@@ -46,6 +46,8 @@ def ingest_intake_values(spark: SparkSession, base: str) -> DataFrame:
     good = typed.where(F.col("id").isNotNull()).select("source_file", "line_number", *REGISTER_NAMES)
     good.write.parquet(f"{folder}/register")
     typed.unpersist()
+    read, kept = report("ingest_intake_values.read"), report("ingest_intake_values.typed")
+    log.info("ingest_intake_values: %s redelivered", read["rows_read"] - kept["lines"])
     return spark.read.parquet(f"{folder}/register")
 
 
@@ -88,6 +90,7 @@ def upsert_intake_into_register(spark: SparkSession, base: str) -> DataFrame:
     winners = observed(winners, "upsert_intake_into_register", {
         "replaced_ids": F.count_if(F.col("_known").isNotNull()),
         "inserted_ids": F.count_if(F.col("_known").isNull())}).drop("_known")
+    winners = reported(winners, "upsert_intake_into_register")
     kept = register.join(winners.select("id"), "id", "left_anti")
     merged = kept.select(*REGISTER_NAMES, F.lit("register").alias("origin")).unionByName(
         winners.select(*REGISTER_NAMES, F.lit("intake").alias("origin")))

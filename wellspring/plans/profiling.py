@@ -11,7 +11,7 @@ from wellspring.operators.common import rank_by
 from wellspring.plans.base import attached, labelled
 from wellspring.schema import (CATEGORICAL_FEATURES, NUMERIC_FEATURES,
                                REGISTER_COLUMNS, REGISTER_NAMES, TEXT_COLUMNS)
-from wellspring.sources.tables import load_intake, load_register
+from wellspring.sources.tables import load_intake, load_register, load_table
 
 _NUMERIC = [n for n, t in REGISTER_COLUMNS if t in ("bigint", "double")]
 
@@ -29,7 +29,7 @@ def _union(parts: list[str]) -> str:
 
 def table_shape(spark: SparkSession, base: str) -> DataFrame:
     """Rows and columns of the register."""
-    return P.table_shape(load_register(spark, base))
+    return P.table_shape(load_table(spark, base, "train_values"))
 
 
 TABLE_SHAPE_SQL = "SELECT count(*)::BIGINT AS rows, 40::BIGINT AS columns FROM train_values"
@@ -37,7 +37,7 @@ TABLE_SHAPE_SQL = "SELECT count(*)::BIGINT AS rows, 40::BIGINT AS columns FROM t
 
 def column_info(spark: SparkSession, base: str) -> DataFrame:
     """Position, name, type and non-null count of each register column."""
-    return P.column_info(load_register(spark, base))
+    return P.column_info(load_table(spark, base, "train_values"))
 
 
 COLUMN_INFO_SQL = _union([
@@ -48,7 +48,7 @@ COLUMN_INFO_SQL = _union([
 
 def dtype_counts(spark: SparkSession, base: str) -> DataFrame:
     """Register columns per SQL type."""
-    return P.dtype_counts(load_register(spark, base))
+    return P.dtype_counts(load_table(spark, base, "train_values"))
 
 
 DTYPE_COUNTS_SQL = """

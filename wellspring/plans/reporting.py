@@ -10,6 +10,8 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from wellspring.session import written
+
 log = logging.getLogger("wellspring")
 
 # The latest observation of each job, readable once the job's action ran.
@@ -28,3 +30,10 @@ def report(name: str) -> dict:
     values = OBSERVATIONS[name].get
     log.info("%s: %s", name, values)
     return values
+
+
+def reported(df: DataFrame, name: str) -> DataFrame:
+    """Write the result of job ``name``, log its counters and return the table."""
+    table = written(df, name)
+    report(name)
+    return table

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.status import usable_status
+from wellspring.operators.encode import dense_positions
 from wellspring.operators.quantiles import quantiles
 from wellspring.operators.sequence import previous_in_sequence
-from wellspring.schema import CLASSES
+from wellspring.schema import CLASSES, FAILED_CLASS
+from wellspring.session import written
 from wellspring.sources.tables import load_reports
 
 OBSERVED = ["reported_at", "received_at", "report_id"]
@@ -75,3 +77,48 @@ SELECT channel, count(*)::BIGINT AS reports, count(*) FILTER (WHERE lag < 0)::BI
        quantile_cont(lag, 0.99) AS p99_lag_s, max(lag) AS max_lag_s
 FROM l GROUP BY channel
 """
+
+
+def outage_history(spark: SparkSession, base: str) -> DataFrame:
+    """The outages of every water point: unbroken runs of 'non functional' reports,
+    when each began, when the next other report ended it, and how long it lasted."""
+    usable = distinct_reports(spark, base).withColumn("status", usable_status("status_group")) \
+        .where(F.col("status").isNotNull()) \
+        .select("id", *OBSERVED, (F.col("status") == FAILED_CLASS).alias("failed"))
+    place = F.struct(*OBSERVED)
+    numbered = written(dense_positions(usable.withColumn("_place", place), "id", "_place", "nth").drop("_place"),
+                       "numbered_reports")
+    # Reports at which a point fails or recovers; these alternate.
+    turns = previous_in_sequence(numbered, "id", OBSERVED, ["failed"]) \
+        .where(F.col("prev_failed").isNull() | (F.col("prev_failed") != F.col("failed"))).drop("prev_failed")
+    turns = written(turns, "status_turns")
+    ended = previous_in_sequence(turns, "id", OBSERVED, ["report_id", "reported_at", "nth"]) \
+        .where(~F.col("failed") & F.col("prev_report_id").isNotNull()).select(
+            "id", F.col("prev_report_id").alias("first_report_id"), F.col("prev_reported_at").alias("started_at"),
+            F.col("reported_at").alias("ended_at"), (F.col("nth") - F.col("prev_nth")).alias("reports"))
+    newest = turns.groupBy("id").agg(F.max_by(F.struct("failed", "report_id", "reported_at", "nth"), place).alias("t"))
+    total = numbered.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    still_out = newest.where("t.failed").join(total, "id").select(
+        "id", F.col("t.report_id").alias("first_report_id"), F.col("t.reported_at").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("ended_at"), (F.col("n") - F.col("t.nth")).alias("reports"))
+    lasted = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return ended.unionByName(still_out).select("id", "first_report_id", "started_at", "ended_at",
+                                               lasted.alias("duration_s"), "reports")
+
+
+OUTAGE_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT id, report_id, reported_at, received_at,
+                  lower(trim(status_group)) = 'non functional' AS failed
+           FROM status_reports
+           WHERE lower(trim(status_group)) IN ('functional', 'functional needs repair', 'non functional')),
+r AS (SELECT *, lead(reported_at) OVER w AS following,
+             count(*) FILTER (WHERE NOT failed) OVER w AS recoveries
+      FROM u WINDOW w AS (PARTITION BY id ORDER BY reported_at, received_at, report_id))
+SELECT id, arg_min(report_id, (reported_at, received_at, report_id)) AS first_report_id,
+       min(reported_at) AS started_at,
+       CASE WHEN bool_or(following IS NULL) THEN NULL ELSE max(following) END AS ended_at,
+       CASE WHEN bool_or(following IS NULL) THEN NULL
+            ELSE (epoch_us(max(following)) - epoch_us(min(reported_at))) / 1000000.0 END AS duration_s,
+       count(*)::BIGINT AS reports
+FROM r WHERE failed GROUP BY id, recoveries
+"""

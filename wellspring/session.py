@@ -7,11 +7,10 @@ shared storage; a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI semantics, adaptive
 # execution with skew-join splitting and partition coalescing.
@@ -59,8 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared root."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder for one run of ``job`` under the shared root; Spark
+    creates it with the first table."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, to be used several times."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

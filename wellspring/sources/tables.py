@@ -1,7 +1,7 @@
 """Typed readers for the Parquet tables of a register folder.
 
-Each reader names its columns explicitly, so the scan reads only what the
-plan needs and a drifted file fails loudly instead of silently retyping.
+Readers with a schema select and cast its columns: added columns are left out, a
+missing one is an error. ``load_table`` without a schema shows a file as it is.
 """
 
 from __future__ import annotations
