@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from wellspring.plans import encoding, modelling
+from wellspring.sources.tables import load_register
 
 
 def test_split_is_stable_and_near_a_fifth(spark):
@@ -36,3 +37,14 @@ def test_rule_report_is_consistent(spark, small):
     correct = cm.where("actual = predicted").agg(F.sum("rows")).first()[0]
     assert rep["accuracy"].support == total
     assert abs(rep["accuracy"].f1 - correct / total) < 1e-12
+
+
+def test_probabilities_add_up_and_beat_the_label_shares(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scored = modelling.score_test_with_probabilities(spark, base)
+    total = F.col("p_functional") + F.col("p_needs_repair") + F.col("p_non_functional")
+    assert scored.where(total.isNull() | (F.abs(total - 1) > 1e-6)).count() == 0
+    assert scored.count() == load_register(spark, base, "test_values").count()
+    quality = spark.read.parquet(os.path.dirname(scored.inputFiles()[0]).replace("/predictions", "/quality")).first()
+    assert quality.accuracy > quality.majority_share
+    assert quality.squared_error < quality.share_squared_error

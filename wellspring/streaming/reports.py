@@ -180,7 +180,7 @@ def alerts_of(history: DataFrame) -> DataFrame:
     return seq.where((F.col("status") == "non functional") & F.col("prev_status").isNotNull()
                      & (F.col("prev_status") != "non functional")).select(
         "id", "report_id", "reported_at", F.col("prev_status").alias("previous_status"),
-        F.col("prev_report_id").alias("previous_report_id"))
+        F.col("prev_report_id").alias("previous_report_id"), F.col("received_at").alias("_received_at"))
 
 
 def failure_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -202,9 +202,8 @@ def failure_alerts(spark: SparkSession, source: str, folder: str) -> DataFrame:
         anchor = hist.where(key < F.col("_lo")).groupBy("id").agg(
             F.max_by(F.struct("report_id", *OBSERVED[:2], "status"), key).alias("_a"), F.first("_lo").alias("_lo")) \
             .select("id", "_a.*", "_lo")
-        fresh = alerts_of(tail.unionByName(anchor)).join(
-            tail.select("report_id", F.col("received_at").alias("_received_at")), "report_id") \
-            .select("id", "report_id", "reported_at", "previous_status", "previous_report_id", "_received_at")
+        # An anchor is its point's first row here, so it never raises an alert itself.
+        fresh = alerts_of(tail.unionByName(anchor))
 
         def merge(prev):
             if prev is None:
