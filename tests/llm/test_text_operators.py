@@ -148,6 +148,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert [classes[i] - 125 for i in range(125, 131)] == [0, 0, 2, 2, 4, 5]
 
 
+def test_large_family_of_edited_copies(spark):
+    rng = random.Random(4)
+    page = [f"word{i}" for i in range(150)]
+    texts = []
+    for _ in range(1500):
+        copy = list(page)
+        for at in rng.sample(range(150), rng.randrange(7)):
+            copy[at] = f"new{rng.random()}"
+        texts.append(" ".join(copy))
+    classes = {r.doc_id: r.class_id for r in near.near_duplicates(table(spark, texts)).collect()}
+    runs = [{tuple(w[i:i + near.RUN]) for i in range(len(w) - near.RUN + 1)} for w in (re.findall(r"\w+", t) for t in texts)]
+    expected = list(range(len(texts)))
+    for i, own in enumerate(runs):
+        for j in range(i):
+            if expected[i] != expected[j] and (n := len(own & runs[j])) >= near.SIMILAR * (len(own) + len(runs[j]) - n):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if root == high else root for root in expected]
+    assert [classes[i] for i in range(len(texts))] == expected
+
+
 def test_duplicates_dropped_once(spark, texts):
     df = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") == 17, None).otherwise(F.col("doc_id")))
     kept = near.drop_near_duplicates(df.union(df))

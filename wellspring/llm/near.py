@@ -28,6 +28,10 @@ BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
 # Darts thrown per coordinate at first; texts with an empty one get more.
 DARTS = 9.0
+# Counters that say how rare an element is; elements may share one.
+COUNTERS = 1 << 20
+# Texts with one element in common are paired in squares of about this many.
+SQUARE = 1_000
 
 _HASH_BITS = 44
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -137,15 +141,76 @@ def _to_first(members: DataFrame) -> DataFrame:
     return members.join(first.drop("n"), "band").where("a != b").select("a", "b", "band")
 
 
+def _unsettled(linked: DataFrame, roots: DataFrame) -> DataFrame:
+    """``a, root`` of all members of the bands' groups that still hold several
+    classes. In a group of two, the only pair has been compared."""
+    members = linked.select("band", F.explode(F.array("a", "b")).alias("a")).distinct()
+    rooted = members.join(roots, "a", "left").withColumn("root", F.coalesce("root", "a"))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                       F.count(F.lit(1)).alias("n")).where("n > 2 and low != high")
+    return rooted.join(mixed, "band", "left_semi").select("a", "root").distinct()
+
+
+def _rarest(texts: DataFrame, similar: float) -> DataFrame:
+    """``a, root, size, at, element``: the start of each text's elements in the order
+    of their rarity among ``texts`` (a, root, members). Similar texts have one of
+    these in common, as they could not share enough of the rest."""
+    def count(batches):
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            every = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32)
+            seen += np.bincount(every % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["counter", "n"])
+
+    counted = texts.select("members").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def cut(batches):
+        for batch in batches:
+            first, size = [], []
+            for x in batch.column(2):
+                x = np.frombuffer(x.as_py(), np.uint32)
+                size.append(len(x))
+                order = np.lexsort((x, often[x % COUNTERS]))
+                first.append(x[order[:len(x) - int(np.ceil(similar * len(x) - 1e-6)) + 1]].astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size, pa.int32()),
+                                              pa.array(first, pa.list_(pa.int64()))], names=["a", "root", "size", "first"])
+
+    return texts.select("a", "root", "members").mapInArrow(cut, "a long, root long, size int, first array<long>").select(
+        "a", "root", "size", F.posexplode("first").alias("at", "element"))
+
+
+def _across(texts: DataFrame, similar: float) -> DataFrame:
+    """``a, b``: all pairs of ``texts`` (a, root, members) with different roots that
+    can be similar by the place of a common element in the order of rarity."""
+    rare = stored(_rarest(texts, similar), "rarest")
+    common = rare.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.ceil(F.count(F.lit(1)) / SQUARE).alias("cuts")).where("low != high")
+    rare = rare.join(common.select("element", "cuts"), "element").withColumn("own", F.pmod(F.xxhash64("a"), "cuts"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1))
+    x = rare.select("element", F.col("own").alias("i"), every.alias("j"), "a", F.col("root").alias("root_a"),
+                    F.col("size").alias("size_a"), (F.col("size") - F.col("at")).alias("left_a"))
+    y = rare.select("element", every.alias("i"), F.col("own").alias("j"), F.col("a").alias("b"), F.col("root").alias("root_b"),
+                    F.col("size").alias("size_b"), (F.col("size") - F.col("at")).alias("left_b"))
+    # At the first element that two texts share, all others they share are ahead.
+    enough = F.least("left_a", "left_b") >= similar / (1 + similar) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return x.join(y, ["element", "i", "j"]).where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & enough
+                                                  ).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id, class_id``: the smallest id among the texts that ``doc_id`` is
     linked to by similarities of at least ``similar``; its own if there are none.
 
     Texts with equal weighted sets are one from the start. In each group of a band,
-    members are compared with the smallest one only, never with each other. Those
-    that differ from it are compared once more among themselves, so a group that
-    mixes two families still yields both; the other bands group them anew. Null reads
-    as empty, and empty texts are alike. Rows without an id are left out."""
+    members are compared with the smallest one, and those that differ from it with
+    the smallest of them, which joins most of a family at little cost. Where a group
+    still holds several classes, all pairs between them that can be similar are
+    compared. Null reads as empty, and empty texts are alike. Rows without an id are
+    left out."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     fields = [T.StructField("s1", T.LongType()), T.StructField("s2", T.LongType()),
               T.StructField("bands", T.ArrayType(T.LongType()))]
@@ -163,6 +228,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     rest = _to_first(apart).select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
     links = compared.where("near").unionByName(_alike(rest, sets, similar).where("near")).select("a", "b")
     roots = components(links).select(F.col("node").alias("a"), "root")
+    # Third pass: whatever is still apart, against all members of the other classes.
+    unsettled = stored(_unsettled(linked, roots).join(sets.withColumnRenamed("doc_id", "a"), "a"), "unsettled")
+    found = _alike(_across(unsettled, similar), sets, similar).where("near").select("a", "b")
+    roots = components(found.unionByName(roots.withColumnRenamed("root", "b"))).select(F.col("node").alias("a"), "root")
     classes = distinct.select("s1", "s2", "a").join(roots, "a", "left").select(
         "s1", "s2", F.coalesce("root", "a").alias("class_id"))
     return sketches.select("doc_id", "s1", "s2").join(classes, ["s1", "s2"]).select("doc_id", "class_id")
