@@ -207,6 +207,15 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert passages.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_copies_are_cut_by_row(spark):
+    a, b, c, d, e = (prose(200 + i, 40) for i in range(5))
+    rows = [(0, a), (5, b), (5, a), (5, c), (None, b), (None, d), (None, e), (None, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = passages.remove_repeats(df, ["doc_id"], text=True).select("doc_id", "kept_text").collect()
+    expected = [(0, a), (5, b), (5, ""), (5, c), (None, ""), (None, d), (None, e), (None, d)]
+    assert Counter(map(tuple, left)) == Counter(expected)
+
+
 def test_packed_hashes_return():
     values = np.sort(np.random.default_rng(1).integers(0, 2 ** 60, 1001, dtype=np.uint64))
     for part in (values, values[:1], values[:0]):

@@ -100,7 +100,7 @@ class Block:
         parts = list(slices(texts, 1 << 62))
         _, _, data, offsets = parts[0] if parts else (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
         return cls(data, offsets, np.unique(keys, return_inverse=True)[1],
-                   (np.diff(offsets) >= LENGTH) & ~np.isin(keys, copies))
+                   (np.diff(offsets) >= LENGTH) & ~np.isin(table.column("_row").to_numpy(), copies))
 
     def names(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(place, name, rank)`` of the usable texts' cover places, names of ``bits`` bits."""
@@ -241,6 +241,8 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
     source = docs.select(*[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(carry)],
                          F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("_key"),
                          F.coalesce("text", F.lit("")).alias("_text"))
+    # Several texts may have one id, or none, so copies are marked by id and text.
+    source = source.withColumn("_row", F.xxhash64("_key", "_text"))
     size = source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = _numbered_blocks(source, max(least, -(-size // BLOCK_BYTES)))
@@ -249,14 +251,14 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
     name_bits = max(bucket_bits + 8, min(44, (size * len(COVER) // PERIOD).bit_length() + 6))
 
     hashes = source.where(F.octet_length("_text") >= LENGTH).select(
-        "_key", "block", F.xxhash64("_text").alias("h1"), F.xxhash64(F.lit(1), "_text").alias("h2"))
+        "_key", "_row", "block", F.xxhash64("_text").alias("h1"), F.xxhash64(F.lit(1), "_text").alias("h2"))
     first = hashes.groupBy("h1", "h2").agg(F.min("_key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copied = hashes.join(first, ["h1", "h2"]).where("_key > first").groupBy("block").agg(
-        F.collect_list("_key").alias("keys"))
+        F.collect_set("_row").alias("rows"))
 
-    def noted(keys: pa.Table) -> pa.Table:
-        return _rows([(0, b, _COPIES, np.array(k, np.int64).tobytes())
-                      for b, k in zip(keys["block"].to_pylist(), keys["keys"].to_pylist(), strict=True)])
+    def noted(copies: pa.Table) -> pa.Table:
+        return _rows([(0, b, _COPIES, np.array(r, np.int64).tobytes())
+                      for b, r in zip(copies["block"].to_pylist(), copies["rows"].to_pylist(), strict=True)])
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,7 +316,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
             gone[repeated] += 1
             gone[repeated + LENGTH] -= 1
         removed = np.cumsum(gone[:-1], dtype=np.int8) > 0
-        removed |= np.repeat((size >= LENGTH) & np.isin(texts["_key"].to_numpy(), copies), size)
+        removed |= np.repeat((size >= LENGTH) & np.isin(texts["_row"].to_numpy(), copies), size)
         begins = removed.copy()
         begins[1:] &= ~removed[:-1]
         joints = offsets[:-1][size > 0]
