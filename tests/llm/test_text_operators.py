@@ -113,6 +113,14 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(whole.limit(0), whole.limit(0), 3).count() == 0
 
 
+def test_top_k_of_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARE", 4)
+    vectors = spark.createDataFrame([(i, [i, 10 - i]) for i in range(1, 11)], "vec_id long, v array<long>")
+    queries = spark.createDataFrame([(0, [1, 0]), (0, [0, 1]), (0, [0, 1])], vectors.schema)
+    found = Counter((r.query_id, r.rank, r.vec_id, r.score) for r in topk.top_k(vectors, queries, 3).collect())
+    assert found == Counter({(0, i + 1, 10 - i, 10 - i): 1 for i in range(3)} | {(0, i + 1, i + 1, 9 - i): 2 for i in range(3)})
+
+
 def _similarity(a: str, b: str) -> float:
     def runs(text):
         words = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text.lower())

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.sources.tables import table_path
@@ -88,8 +88,9 @@ def search(ids: np.ndarray, table: np.ndarray, asked: np.ndarray, queries: np.nd
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` highest inner products per
-    query, the query's own row left out, ties to the smaller id. Both inputs have
-    ``vec_id`` and integer arrays ``v``. Fewer candidates give fewer rows.
+    query, vectors of the query's own id left out, ties to the smaller id. Both inputs
+    have ``vec_id`` and integer arrays ``v``. Fewer candidates give fewer rows. Each
+    row of ``queries`` has its own ``k`` matches, also where an id is repeated.
 
     Candidates are cut into shares and queries into groups, each pair of which
     is one task of bounded size that returns ``k`` rows per query."""
@@ -99,25 +100,27 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     cut = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     left = vectors.select("vec_id", "v", cut(shares).alias("share"),
                           F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
-    right = queries.select("vec_id", "v", cut(groups).alias("part"),
+    number = F.row_number().over(Window.partitionBy("vec_id").orderBy("v"))
+    # Numbered before rows are repeated for each share.
+    right = queries.withColumn("number", number).select("vec_id", "v", "number", cut(groups).alias("part"),
                            F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
 
     def score(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        out = [pd.DataFrame({"query_id": [], "number": [], "vec_id": [], "score": []}, dtype="int64")]
         if len(candidates) and len(wanted):
             width = max(candidates["v"].map(len).max(), wanted["v"].map(len).max())
             tables = _matrix(candidates["v"], width), _matrix(wanted["v"], width)
             if object in (tables[0].dtype, tables[1].dtype):
                 tables = tables[0].astype(object), tables[1].astype(object)
-            for query, near, scores in search(candidates["vec_id"].to_numpy(), tables[0],
-                                              wanted["vec_id"].to_numpy(), tables[1], k):
-                out.append(pd.DataFrame({"query_id": query, "vec_id": near, "score": scores.astype(np.int64)}))
+            found = search(candidates["vec_id"].to_numpy(), tables[0], wanted["vec_id"].to_numpy(), tables[1], k)
+            for own, (query, near, scores) in zip(wanted["number"], found, strict=True):
+                out.append(pd.DataFrame({"query_id": query, "number": own, "vec_id": near, "score": scores.astype(np.int64)}))
         return pd.concat(out)
 
     near = left.groupBy("share", "part").cogroup(right.groupBy("share", "part")).applyInPandas(
-        score, "query_id long, vec_id long, score long")
+        score, "query_id long, number long, vec_id long, score long")
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id", "score")))
-    return (near.groupBy("query_id").agg(F.slice(ordered, 1, k).alias("best"))
+    return (near.groupBy("query_id", "number").agg(F.slice(ordered, 1, k).alias("best"))
                 .select("query_id", F.posexplode("best").alias("rank", "b"))
                 .select("query_id", (F.col("rank") + 1).cast("int").alias("rank"),
                         F.col("b.vec_id").alias("vec_id"), F.col("b.score").alias("score")))
