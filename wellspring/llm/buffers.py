@@ -20,6 +20,9 @@ from wellspring.sources.tables import table_path
 
 # Texts are worked on in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
+# Rows go to Python in batches of about this many bytes, as texts can be long.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _TEXT = "text to read"
 
@@ -28,6 +31,12 @@ def documents(spark, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def bound_batches(spark) -> None:
+    """Bound the batches that Python gets by their bytes, unless the session does."""
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def held_out(doc_id, parts: int, part: int):
     """Whether a document belongs to the part kept out of training:
     crc32 of the id written as text, modulo ``parts``, is ``part``."""
@@ -44,12 +53,16 @@ def per_document(docs: DataFrame, fields: Sequence[T.StructField],
     names = {f.name for f in fields}
     carry = [c for c in carry if c not in names]
     schema = T.StructType([docs.schema[c] for c in carry] + list(fields))
-    source = docs.select(*[F.col(f"`{c}`") for c in carry], F.col(f"`{text}`").cast("string").alias(_TEXT))
-    width = len(carry)
+    # A text that is carried anyway is sent once.
+    same = text in carry and docs.schema[text].dataType == T.StringType()
+    read = [] if same else [F.col(f"`{text}`").cast("string").alias(_TEXT)]
+    source = docs.select(*[F.col(f"`{c}`") for c in carry], *read)
+    width, place = len(carry), carry.index(text) if same else len(carry)
+    bound_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(width))
+            made = compute(batch.column(place))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i) for i in range(width)] + [m if isinstance(m, pa.Array) else pa.array(m) for m in made],
                 names=schema.names)

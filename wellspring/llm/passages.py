@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellspring.llm.buffers import documents, mix, slices, totals
+from wellspring.llm.buffers import bound_batches, documents, mix, slices, totals
 
 LENGTH = 50
 PERIOD = 31
@@ -33,7 +33,7 @@ COVER = (1, 5, 11, 24, 25, 27)
 # A string that starts at most 30 bytes into a match of 50 ends within it.
 NAMED = LENGTH - PERIOD + 1
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 BUCKET_BYTES = 16 << 20
 _KNOTS = 512
 # Bits of a string's hash. At 10**8 strings one false match is expected in 900 runs.
@@ -235,6 +235,7 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, text: bool =
     if it has 50, as all its strings start there; such copies are found by a count of
     text hashes and take no part in the search. Strings are compared by 62-bit hashes."""
     spark = docs.sparkSession
+    bound_batches(spark)
     results = [*FIELDS, *[KEPT] * text]
     carry = [c for c in carry or ["doc_id"] if c not in {f.name for f in results}]
     # Carried columns get plain names, so theirs can't meet the ones used here.
