@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.llm import vectors as V
+from wellspring.llm.tables import stored
 
 # Vectors in a cell on average, codes of a half at most, and rounds that fit them.
 CELL = 128
@@ -169,8 +170,8 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     best = V.first_rows(V.meet(vectors, asked, _build, positive, "anchor_id long, positive_id long, positive_score long", share),
                         ["anchor_id"], [F.desc("positive_score"), F.col("positive_id")], positives, "place")
     # At most as many as there are positives for an anchor.
-    listed = best.groupBy("anchor_id").agg(F.array_sort(F.collect_list(
-        F.struct("place", "positive_id", "positive_score"))).alias("of")).withColumnRenamed("anchor_id", "vec_id")
+    listed = stored(best.groupBy("anchor_id").agg(F.array_sort(F.collect_list(
+        F.struct("place", "positive_id", "positive_score"))).alias("of")).withColumnRenamed("anchor_id", "vec_id"), "positives")
     known = asked.join(listed, "vec_id")
     near = V.first_rows(
         V.meet(vectors, known.select("vec_id", "label", "v", F.col("of.positive_score").alias("scores")), _build, negative,

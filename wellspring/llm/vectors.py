@@ -46,13 +46,14 @@ def meet(vectors: DataFrame, queries: DataFrame, build: Callable[[pa.Table], obj
     """What ``answer(index, queries)`` yields, as rows of ``schema``, for every share's
     index and all ``queries``. ``build`` makes the index of a share's ``vectors``.
 
-    Both tables have ``vec_id`` and ``v``; columns that one of them lacks are null there."""
+    Both tables have ``vec_id`` and ``v``; columns that one of them lacks are null there.
+    Shares are cut by range, so that few of them don't meet in one task by chance."""
     count = max(1, -(-vectors.count() // share))
     own = F.pmod(F.xxhash64("vec_id", "v"), F.lit(count)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     both = (vectors.select("*", own.alias("_share"), F.lit(0).alias("_side"))
                    .unionByName(queries.select("*", every.alias("_share"), F.lit(1).alias("_side")), True)
-                   .repartition(count, "_share").sortWithinPartitions("_share", "_side"))
+                   .repartitionByRange(count, "_share").sortWithinPartitions("_share", "_side"))
     wanted = T._parse_datatype_string(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
