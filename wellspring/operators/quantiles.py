@@ -1,57 +1,40 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Values are counted, range-partitioned and prefix-summed: each partition
-accumulates its own slice, per-partition totals give the offsets, and the
-values at the needed ranks are picked with a join against a small table of
-target ranks. No task holds all values of a group.
+Values are counted and the counts summed up in order, which gives every value its
+ranks; those at the needed ranks are kept. No task holds all values of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.session import checkpoint_root
+from wellspring.operators.running import running_sums
 
 
 def quantiles(cells: DataFrame, keys: Sequence[str], qs: Sequence[float],
-              value: str = "value") -> DataFrame:
+              value: str = "value", weight: str | None = None, few: bool = True) -> DataFrame:
     """``keys, n, q`` where ``q`` is the array of quantiles ``qs`` of the
-    non-null ``value`` per key group (linear interpolation at q(n-1))."""
-    vals = cells.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    non-null ``value`` per key group (linear interpolation at q(n-1)).
+
+    With ``weight``, a row stands for that many equal values. ``few`` says that the
+    groups are few enough to be broadcast; otherwise Spark chooses the joins."""
     keys = list(keys)
-    spark = vals.sparkSession
-    checkpoint_root(spark)
+    vals = cells.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"),
+                                                        (F.col(weight) if weight else F.lit(1)).alias("_w"))
     if not keys:
         vals, keys = vals.withColumn("_all", F.lit(0)), ["_all"]
-    freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (freq.repartitionByRange(parts, *keys, "_v")
-                  .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    totals = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # keys x partitions rows: bounded by the layout.
-    offsets = totals.select(*keys, "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    upto = Window.partitionBy(*keys, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (ranged.withColumn("_local", F.sum("_c").over(upto))
-                   .join(F.broadcast(offsets), [*keys, "_pid"])
-                   .select(*keys, "_v", (F.col("_off") + F.col("_local")).alias("_end"),
-                           (F.col("_off") + F.col("_local") - F.col("_c")).alias("_start")))
-    n = totals.groupBy(*keys).agg(F.sum("_t").cast("bigint").alias("n"))
-    targets = n.select(*keys, "n", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "_q")) \
-        .withColumn("_pos", F.col("_q") * (F.col("n") - 1)) \
-        .withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    # One row per group and quantile: bounded, so broadcast.
-    t = F.broadcast(targets)
-    lo = spans.join(t, keys).where((F.col("_start") <= F.col("_lo")) & (F.col("_lo") < F.col("_end"))) \
-        .select(*keys, "_i", F.col("_v").alias("_vlo"))
-    hi = spans.join(t, keys).where((F.col("_start") <= F.col("_hi")) & (F.col("_hi") < F.col("_end"))) \
-        .select(*keys, "_i", F.col("_v").alias("_vhi"))
-    picked = targets.join(lo, [*keys, "_i"]).join(hi, [*keys, "_i"]).select(
-        *keys, "n", "_i", (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-        .alias("_val"))
-    out = picked.groupBy(*keys, "n").agg(F.sort_array(F.collect_list(F.struct("_i", "_val"))).alias("_s"))
+    counts = running_sums(vals.groupBy(*keys, "_v").agg(F.sum("_w").alias("_c")), keys, "_v", ["_c"], few)
+    counts = counts.select(*keys, "_v", F.col("_c_all").cast("bigint").alias("n"), F.col("_c_upto").alias("_end"),
+                           (F.col("_c_upto") - F.col("_c")).alias("_start"))
+    # A quantile lies between the values of two neighbouring ranks, counted from 0.
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(q)) * (F.col("n") - 1)).alias("at")) for i, q in enumerate(qs)])
+    met = F.filter(wanted, lambda w: (F.col("_start") <= F.ceil(w["at"])) & (F.floor(w["at"]) < F.col("_end")))
+    low, high = F.min("_v"), F.max("_v")
+    picked = counts.select(*keys, "n", "_v", F.explode(met).alias("_w")).groupBy(*keys, "n", "_w").agg(
+        (low + (F.col("_w.at") - F.floor("_w.at")) * (high - low)).alias("_val"))
+    out = picked.groupBy(*keys, "n").agg(F.sort_array(F.collect_list(F.struct("_w.i", "_val"))).alias("_s"))
     out = out.select(*keys, "n", F.transform("_s", lambda s: s["_val"]).alias("q"))
     return out.drop("_all") if "_all" in keys else out

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.status import usable_status
+from wellspring.operators.quantiles import quantiles
 from wellspring.operators.sequence import previous_in_sequence
 from wellspring.schema import REPORTS_SCHEMA
 from wellspring.session import run_folder
@@ -371,3 +372,39 @@ SELECT channel, count(*)::BIGINT AS reports,
        max(trunc((epoch_us(received_at) - epoch_us(reported_at)) / 1000000.0))::BIGINT AS max_lag_seconds
 FROM s GROUP BY channel
 """
+
+# --- daily delivery delays ----------------------------------------------
+
+
+def daily_latency(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Exact quantiles of the delivery delay per channel and UTC day of arrival.
+
+    A batch adds how often each delay occurred on each day, to the microsecond, and
+    rewrites nothing. The quantiles are taken from these counts when the table is read,
+    so neither the order nor the grouping of reports matters."""
+    log = BatchLog(spark, f"{folder}/delays")
+    lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.write(df.groupBy("channel", utc_day("received_at").alias("day"), lag.alias("lag")).agg(
+            F.count(F.lit(1)).alias("n")), batch_id)
+
+    run_stream(report_stream(spark, source), folder, handle)
+    counts = log.read("channel string, day date, lag bigint, n bigint").withColumn("lag", F.col("lag") / 1e6)
+    found = quantiles(counts, ["channel", "day"], [0.5, 0.9, 0.99, 1.0], "lag", "n", few=False)
+    return found.select("channel", "day", F.col("n").alias("reports"), *[
+        F.col("q")[i].alias(name) for i, name in enumerate(("p50_lag_s", "p90_lag_s", "p99_lag_s", "max_lag_s"))])
+
+
+def stream_channel_daily_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery delays per channel and day from the report stream."""
+    return daily_latency(spark, f"{base}/status_reports.parquet", run_folder(spark, "stream_channel_daily_latency"))
+
+
+STREAM_CHANNEL_DAILY_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT ON (report_id) channel, CAST(timezone('UTC', received_at) AS DATE) AS day,
+                  (epoch_us(received_at) - epoch_us(reported_at)) / 1e6 AS lag FROM status_reports)
+SELECT channel, day, count(*)::BIGINT AS reports, quantile_cont(lag, 0.5) AS p50_lag_s, quantile_cont(lag, 0.9) AS p90_lag_s,
+       quantile_cont(lag, 0.99) AS p99_lag_s, max(lag) AS max_lag_s
+FROM d GROUP BY ALL
+"""
