@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -60,6 +61,26 @@ def test_license_scan_matches_word_search(spark):
         (0, 0, None, "", 0.0), (0, 0, None, "", 0.0), (4, 0, None, "", 0.0), (3, 1, 0, "cc-by", 0.9)]
 
 
+@pytest.mark.parametrize("text,labels,score", [
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc", 0.2),
+    ("Creative Commons Attribution 4.0", "cc-by", 0.9),
+    ("Attribution-NoDerivatives 4.0 International", "cc-by-nd", 0.2),
+    ("licence: CC BY-SA", "cc-by,cc-by-sa", 0.6),
+    ("the GNU Lesser General Public License", "gpl,lgpl", 0.6),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this", "mit", 1.0),
+    ("CC BY-NC, and elsewhere CC BY", "cc-by,cc-by-nc", 0.2)])
+def test_longest_phrase_names_the_licence(text, labels, score):
+    assert licenses.scan(text)[5:] == (labels, score)
+
+
+def test_tokens_of_any_script(spark):
+    # Invented sources: equal amounts of text with spaces and without.
+    rows = [(i, ("word " if i % 2 else "語言") * 60, "en", f"src{i % 2}") for i in range(400)]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, lang string, source string, tokens int")
+    taken = dict(mixing.mix_sources(docs).groupBy("source").agg(F.sum("taken")).collect())
+    assert 0.95 < taken["src0"] / taken["src1"] < 1.05
+
+
 def test_pieces_match_the_reference_codec(spark, texts):
     model = pieces.read_model()
     own, other = pieces.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -77,6 +98,17 @@ def test_pieces_match_the_reference_codec(spark, texts):
         assert row.decoded_sha256 == hashlib.sha256(other.decode(ids).encode()).hexdigest()
 
 
+def test_very_long_runs_of_spaces():
+    model = pieces.read_model()
+    codec, library = pieces.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    for count in (*range(1, 70), 1000, 40_001):
+        for text in ("a" + " " * count + "b", " " * count):
+            assert codec.encode(text).tolist() == library.encode(text), count
+    begin = time.process_time()
+    long = codec.encode(" " * 1_000_000)
+    assert time.process_time() - begin < 5 and codec.decode(long.tolist()) == " " * 1_000_000
+
+
 def test_shards(spark, texts):
     df = table(spark, texts)
     rows = shards.assign_shards(df, ["doc_id"], 5).collect()
@@ -253,13 +285,13 @@ def test_mixture_meets_weights_and_passes_shortages_on(spark):
     rows = [(f"{d}{i}", d, s, 10) for d, s, n in (("en", "a", 400), ("en", "b", 20), ("de", "c", 400)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id string, lang string, source string, tokens long")
     mix = mixing.Mixture(weights={"lang": {"en": 3, "de": 1}}, share=0.5, epochs=1)
-    taken = {(r.lang, r.source): r.n for r in mixing.mix_sources(docs, mix).groupBy("lang", "source")
+    taken = {(r.lang, r.source): r.n for r in mixing.mix_sources(docs, mix, "tokens").groupBy("lang", "source")
              .agg(F.sum("taken").alias("n")).collect()}
     # Of 4100 tokens, English gets 3075; source b gives what it lacks to a.
     assert taken == {("en", "a"): 2875, ("en", "b"): 200, ("de", "c"): 1025}
-    twice = mixing.mix_sources(docs, mixing.Mixture(share=1.5, epochs=3))
+    twice = mixing.mix_sources(docs, mixing.Mixture(share=1.5, epochs=3), "tokens")
     assert twice.agg(F.sum("taken")).first()[0] == pytest.approx(12300, abs=3)
-    assert mixing.mix_sources(docs.limit(0), mix).count() == 0
+    assert mixing.mix_sources(docs.limit(0), mix, "tokens").count() == 0
 
 
 def test_quality_on_held_out_documents(spark, small):

@@ -20,7 +20,7 @@ from wellspring.llm.buffers import documents, per_document
 # Phrases that every scan counts, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Further notices, labelled but not counted as base places.
+# Further notices, labelled but not counted as base places. Two are how licence texts begin.
 NOTICE_PHRASES = {
     "mit license": "mit",
     "apache license": "apache",
@@ -28,12 +28,19 @@ NOTICE_PHRASES = {
     "mozilla public license": "mpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
     "creative commons attribution": "cc-by",
     "public domain": "public-domain",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
 }
+# What may follow an attribution licence's name, and the licence it then is.
+CONDITIONS = {
+    "cc-by-nc": ["nc", "noncommercial", "non commercial"],
+    "cc-by-nd": ["nd", "noderivatives", "no derivatives", "noderivs", "no derivs"],
+    "cc-by-sa": ["sa", "sharealike", "share alike"],
+}
+NOTICE_PHRASES |= {f"{name} {words}": label for label, phrases in CONDITIONS.items() for words in phrases
+                   for name in ("cc by", "creative commons attribution", "attribution")}
 TAG = "spdx license identifier"
 
 # How freely a text under the licence may be reused; unknown licences give 0.
@@ -121,14 +128,15 @@ def _automaton() -> ahocorasick.Automaton:
 def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str, float]:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score``
     of one text. ``score`` is the freedom of the strictest licence found; a text
-    without any licence grants nothing and gets 0."""
+    without any licence grants nothing and gets 0. A phrase within a longer one counts as a
+    base place, but the longer one names the licence."""
     text = text or ""
     found = text.encode("utf-8", "surrogatepass").translate(_WORDS).split()
     line = f" {b' '.join(found).decode('latin-1')} "
     places: list[int] = []
     base: set[str] = set()
-    labels: set[str] = set()
-    freedom: list[float] = []
+    # Licences named so far, (first word, end, label), none within another.
+    named: list[tuple[int, int, str]] = []
     tagged, seen, words = False, 0, 0
     for end, (label, counted, length) in _automaton().iter(line):
         words += line.count(" ", seen, end)
@@ -136,11 +144,18 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
         if counted:
             places.append(words - length)
             base.add(label)
-        if label:
-            labels.add(label)
-            freedom.append(FREEDOM[label])
-        else:
+        if not label:
             tagged = True
+            continue
+        start = words - length
+        # Of phrases that end together the longest comes first.
+        if named and named[-1][0] <= start and named[-1][1] == words:
+            continue
+        while named and named[-1][0] >= start:
+            named.pop()
+        named.append((start, words, label))
+    labels = base | {label for _, _, label in named}
+    freedom = [FREEDOM[label] for _, _, label in named]
     for expression in _TAGGED.findall(text) if tagged else ():
         try:
             names, free = evaluate(expression)

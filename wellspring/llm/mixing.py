@@ -56,9 +56,9 @@ DEFAULT_MIXTURE = Mixture(
 
 
 def token_count(text: Column) -> Column:
-    """Pieces between single spaces; null and empty texts have none."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(F.octet_length(text) > 0, spaces + 1).otherwise(0).cast("bigint")
+    """About how many tokens a text has: one for four bytes of UTF-8, in any script, with
+    or without spaces. Null and empty texts have none."""
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("bigint")
 
 
 def divide(branches: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
@@ -91,19 +91,24 @@ def budgets(held: DataFrame, mixture: Mixture, total: float) -> DataFrame:
     return given.withColumnRenamed("given", "part")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text or tokens, lang, source) once per epoch they
+# Columns that a mixture adds.
+ADDED = ("domain", "tokens", "epoch", "taken")
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens: str | None = None) -> DataFrame:
+    """Rows of ``docs`` (doc_id, text, lang, source) once per epoch they
     are taken in, with ``domain``, ``tokens``, ``epoch`` (from 0) and ``taken``, the
     tokens used; that is all of them except for the document at the budget's edge.
-    Existing columns of these names are replaced, but a ``tokens`` column is used.
+    Existing columns of these names are replaced. Tokens are counted from the text, unless
+    ``tokens`` names a column that has their number.
 
-    Null languages and sources are branches of their own. Documents without
+    Null and empty languages are one branch, and so are such sources. Documents without
     tokens cost nothing and are taken with the whole epochs and the order's start.
     Within a source, rows are cut into slices of the seeded order; slices are
     summed up first, so a source of any size is spread over many tasks."""
     own = [F.coalesce(F.col(c), F.lit("")).alias(f"_{c}") for c in ("lang", "source")]
-    kept = [c for c in docs.columns if c not in ("domain", "tokens", "epoch", "taken")]
-    count = F.col("tokens") if "tokens" in docs.columns else token_count(F.col("text"))
+    kept = [c for c in docs.columns if c not in ADDED]
+    count = F.col(f"`{tokens}`") if tokens else token_count(F.col("text"))
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], mixture.domain(F.col("source")).alias("_domain"), *own,
                        count.alias("tokens"))
     path = [f"_{level}" for level in LEVELS]
@@ -137,4 +142,4 @@ def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE) -> DataFram
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to train on, how often, and with how many tokens."""
     rows = documents(spark, folder).select("doc_id", "lang", "source", token_count(F.col("text")).alias("tokens"))
-    return mix_sources(rows)
+    return mix_sources(rows, tokens="tokens")

@@ -30,6 +30,8 @@ _NORMAL, _BYTE = 1, 6
 # Encoded spellings to remember per worker. Beyond them a new table is begun, and
 # the full one is kept for as long: what recurs moves over, the rest is forgotten.
 REMEMBERED = 300_000
+# Pairs of pieces to remember the compatibility of; beyond them all are forgotten.
+PAIRS = 2_000_000
 # Marks a character that no piece holds; it is written as bytes.
 _BYTES = -1
 
@@ -126,6 +128,8 @@ class PieceCodec:
             pair = before << 20 | piece
             fits = pairs.get(pair)
             if fits is None:
+                if len(pairs) >= PAIRS:
+                    pairs.clear()
                 fits = pairs[pair] = self.compatible(before, piece)
             if fits:
                 last[end + 1] = piece
@@ -145,14 +149,15 @@ class PieceCodec:
 
     @lru_cache(maxsize=4096)
     def spaces(self, count: int) -> tuple[int, ...]:
-        """Ids of a run of spaces. All its merges have one score, so they go
-        from left to right, again and again, until no neighbours fit."""
-        run = [1] * count
-        while True:
-            at = next((i for i in range(len(run) - 1) if run[i] + run[i + 1] in self.runs), None)
-            if at is None:
-                return tuple(self.runs[n] for n in run)
-            run[at:at + 2] = [run[at] + run[at + 1]]
+        """Ids of a run of spaces. All its merges have one score, so the leftmost
+        neighbours that fit always go first; left of the next space none are left."""
+        runs: list[int] = []
+        for _ in range(count):
+            size = 1
+            while runs and runs[-1] + size in self.runs:
+                size += runs.pop()
+            runs.append(size)
+        return tuple(self.runs[n] for n in runs)
 
     def unit(self, text: str) -> list[int]:
         """Ids of a run of spaces and the word behind it."""
