@@ -43,7 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that domains, languages and sources come near their target
     weights; none is taken twice, as duplicates have just been removed."""
-    return mixing.mix_sources(docs, replace(mixing.DEFAULT_MIXTURE, epochs=1)).select(*docs.columns)
+    own = {c: f"document's {c}" for c in docs.columns if c in mixing.ADDED}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(own), replace(mixing.DEFAULT_MIXTURE, epochs=1))
+    return mixed.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
