@@ -312,6 +312,13 @@ def test_language_on_held_out_documents(spark, small, texts):
     assert {r.lang_pred for r in language.identify_language(docs.limit(2), language.train_language(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented languages: one text in 2,000 is not English.
+    rows = [(i, "zu xo qua " * 20 if i == 1234 else prose(i, 12), "xx" if i == 1234 else "en") for i in range(2000)]
+    model = language.train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 60)
+    assert model.languages == ("en", "xx")
+
+
 def test_pipeline_keeps_columns_and_effects(spark, odd):
     import corpus_pipeline
 

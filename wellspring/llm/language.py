@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.llm.buffers import LOWER, WORD_BYTE, documents, held_out, per_document, slices, totals
 
-# Documents to learn from, at most; they are chosen by a hash of the id.
+# Documents to learn from, at most; in each language they are chosen by a hash of the id.
 TRAINING_ROWS = 3_000
 HASH_BITS = 15
 UNKNOWN = "und"
@@ -115,10 +115,13 @@ def _bags(texts: pa.Array) -> list[pa.Array]:
 
 def train_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from at most ``rows`` rows of ``docs`` (doc_id, text, lang) that
-    have a text and a language. Only subword shares reach the driver."""
+    have a text and a language. Languages take turns, so a rare one gives all its texts
+    before a frequent one fills the rest. Only subword shares reach the driver."""
     usable = F.col("lang").isNotNull() & F.col("text").isNotNull()
-    chosen = (docs.where(usable).select("doc_id", "lang").dropDuplicates(["doc_id"])
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    chosen = (docs.where(usable).select("doc_id", "lang").dropDuplicates(["doc_id"]).withColumn("turn", turn)
+                  .where(F.col("turn") <= rows).orderBy("turn", *order).limit(rows).drop("turn"))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("shares", T.ArrayType(T.FloatType()))]
     found = per_document(texts, fields, _bags, ["doc_id", "lang"]).toPandas().sort_values("doc_id", kind="stable")
