@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wellspring.llm import vectors as V
 from wellspring.sources.tables import table_path
 
-LINES = 128
+LINES = 64
 MISS = 0.02
 # Half a window's width for each unit of distance, the first radius, and its growth.
 REACH = 1.0
@@ -48,7 +48,7 @@ class Lines:
         self.axes = np.random.default_rng(SEED).standard_normal((units.shape[1], LINES))
         self.starts = np.arange(LINES) * _APART
         places = (units @ self.axes).T
-        self.order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
+        self.order = np.argsort(places, axis=1, kind="stable")
         self.places = (np.take_along_axis(places, self.order, 1) + self.starts[:, None]).ravel()
         self.order = self.order.ravel()
 
@@ -62,10 +62,8 @@ class Lines:
         radius = FIRST_RADIUS
         while left.any():
             wider = np.searchsorted(self.places, place - REACH * radius), np.searchsorted(self.places, place + REACH * radius, "right")
-            begin, end = np.append(wider[0], high), np.append(low, wider[1])
-            size = end - begin
-            entries = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-            counts += np.bincount(self.order[entries], minlength=len(counts))
+            slices = zip(np.append(wider[0], high).tolist(), np.append(low, wider[1]).tolist(), strict=True)
+            counts += np.bincount(np.concatenate([self.order[i:j] for i, j in slices]), minlength=len(counts))
             low, high = wider
             # Two unit vectors are never more than 2 apart: what is left then is compared too.
             fresh = np.flatnonzero(left & (counts >= NEEDED) if radius < 2 else left)
