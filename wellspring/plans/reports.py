@@ -21,12 +21,25 @@ def distinct_reports(spark: SparkSession, base: str) -> DataFrame:
     return load_reports(spark, base).dropDuplicates(["report_id"])
 
 
+def usable_reports(spark: SparkSession, base: str) -> DataFrame:
+    """``id``, the columns that order its reports, and ``status``, for each report that
+    names one of the three classes."""
+    reports = distinct_reports(spark, base).withColumn("status", usable_status("status_group"))
+    return reports.where(F.col("status").isNotNull()).select("id", *OBSERVED, "status")
+
+
+def status_turns(usable: DataFrame) -> DataFrame:
+    """The reports of ``usable`` (``id``, ordering columns, ``failed`` and others) at which a
+    point fails or recovers, its first one included. A point's turns alternate."""
+    turns = previous_in_sequence(usable, "id", OBSERVED, ["failed"]) \
+        .where(F.col("prev_failed").isNull() | (F.col("prev_failed") != F.col("failed"))).drop("prev_failed")
+    return written(turns, "status_turns")
+
+
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Counts of consecutive usable reports of a point going from one
     status to another, for all nine pairs of classes."""
-    usable = distinct_reports(spark, base).withColumn("status", usable_status("status_group")) \
-        .where(F.col("status").isNotNull()).select("id", *OBSERVED, "status")
-    seq = previous_in_sequence(usable, "id", OBSERVED, ["status"])
+    seq = previous_in_sequence(usable_reports(spark, base), "id", OBSERVED, ["status"])
     pairs = seq.where(F.col("prev_status").isNotNull()).groupBy(
         F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transitions"),
@@ -82,16 +95,11 @@ FROM l GROUP BY channel
 def outage_history(spark: SparkSession, base: str) -> DataFrame:
     """The outages of every water point: unbroken runs of 'non functional' reports,
     when each began, when the next other report ended it, and how long it lasted."""
-    usable = distinct_reports(spark, base).withColumn("status", usable_status("status_group")) \
-        .where(F.col("status").isNotNull()) \
-        .select("id", *OBSERVED, (F.col("status") == FAILED_CLASS).alias("failed"))
+    usable = usable_reports(spark, base).select("id", *OBSERVED, (F.col("status") == FAILED_CLASS).alias("failed"))
     place = F.struct(*OBSERVED)
     numbered = written(dense_positions(usable.withColumn("_place", place), "id", "_place", "nth").drop("_place"),
                        "numbered_reports")
-    # Reports at which a point fails or recovers; these alternate.
-    turns = previous_in_sequence(numbered, "id", OBSERVED, ["failed"]) \
-        .where(F.col("prev_failed").isNull() | (F.col("prev_failed") != F.col("failed"))).drop("prev_failed")
-    turns = written(turns, "status_turns")
+    turns = status_turns(numbered)
     ended = previous_in_sequence(turns, "id", OBSERVED, ["report_id", "reported_at", "nth"]) \
         .where(~F.col("failed") & F.col("prev_report_id").isNotNull()).select(
             "id", F.col("prev_report_id").alias("first_report_id"), F.col("prev_reported_at").alias("started_at"),
