@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from wellspring.operators import distributions as D
 from wellspring.operators import grouped as G
+from wellspring.operators.independence import chi_square_tests, kruskal_wallis_tests
 from wellspring.plans import distributions as PD
 from wellspring.plans import outcomes as PO
-from wellspring.plans.base import filled, labelled
+from wellspring.plans.base import filled, labelled, training_rows, with_validated_age
+from wellspring.schema import CLASSES
 from wellspring.session import written
 
 # Hypotheses and the statement each one tests.
@@ -101,3 +103,60 @@ def hypothesis_evidence(spark: SparkSession, base: str) -> DataFrame:
     statements = spark.createDataFrame(list(HYPOTHESES.items()), "hypothesis string, statement string")
     return out.join(F.broadcast(statements), "hypothesis").select(
         "hypothesis", "statement", "evidence", "dimension", "category", "status_group", "measure", "value")
+
+
+# Features tested against status: categories by chi-square, numbers by Kruskal-Wallis.
+TESTED_CATEGORIES = ["extraction_type", "installer", "region", "water_quality", "management",
+                     "extraction_type_class", "quantity", "source_type"]
+TESTED_NUMBERS = ["population", "pump_age"]
+
+
+def hypothesis_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each suspected cause goes with status by more than chance, and how strongly.
+
+    Repeated rows of a water point count once. A feature without any value gets 0
+    observations and no result."""
+    rows = with_validated_age(training_rows(spark, base)).withColumn("class", F.col("label_text"))
+
+    def cells(columns: list[str], value: F.Column) -> DataFrame:
+        return rows.select("id", "class", *columns).unpivot(["id", "class"], columns, "feature", "raw") \
+            .select("id", "class", "feature", value.alias("value")).where("value is not null").distinct()
+
+    tests = chi_square_tests(cells(TESTED_CATEGORIES, F.coalesce("raw", F.lit("missing")))).unionByName(
+        kruskal_wallis_tests(cells(TESTED_NUMBERS, F.when((F.col("feature") != "population") | (F.col("raw") != 0), F.col("raw"))), CLASSES))
+    features = spark.createDataFrame([(f,) for f in TESTED_CATEGORIES + TESTED_NUMBERS], "feature string")
+    return features.join(tests, "feature", "left").na.fill(0, ["observations", "degrees_of_freedom"])
+
+
+def _tests_sql() -> str:
+    categories = " UNION ALL ".join(f"SELECT DISTINCT '{c}' AS f, id, coalesce({c}, 'missing') AS v, s FROM j" for c in TESTED_CATEGORIES)
+    return f"""
+WITH j AS (SELECT v.*, lower(trim(status_group)) AS s,
+                  CASE WHEN regexp_full_match(date_recorded, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN year(try_cast(date_recorded AS DATE)) - nullif(construction_year, 0) END AS age
+           FROM train_values v JOIN train_labels l ON v.id = l.id
+           WHERE lower(trim(status_group)) IN ('functional', 'functional needs repair', 'non functional')),
+c AS ({categories}),
+o AS (SELECT f, v, s, count(*) AS n FROM c GROUP BY ALL),
+w AS (SELECT *, sum(n) OVER (PARTITION BY f, v) AS nv, sum(n) OVER (PARTITION BY f, s) AS ns, sum(n) OVER (PARTITION BY f) AS t FROM o),
+x AS (SELECT f, t, t * (sum(n * n / (nv * ns)) - 1) AS stat, count(DISTINCT v) AS k, count(DISTINCT s) AS g FROM w GROUP BY f, t),
+m AS (SELECT DISTINCT 'population' AS f, id, population AS v, s FROM j WHERE population <> 0
+      UNION ALL SELECT DISTINCT 'pump_age', id, age, s FROM j WHERE age BETWEEN 0 AND 100),
+r AS (SELECT f, s, v, rank() OVER (PARTITION BY f ORDER BY v) + (count(*) OVER (PARTITION BY f, v) - 1) / 2 AS r,
+             count(*) OVER (PARTITION BY f, v) AS ties, count(*) OVER (PARTITION BY f) AS t FROM m),
+q AS (SELECT f, s, t, count(*) AS n, sum(r) AS r, sum(ties::DOUBLE * ties - 1) AS ties FROM r GROUP BY ALL),
+d AS (SELECT f, count(DISTINCT v) AS k FROM m GROUP BY f),
+y AS (SELECT q.f, t, (12 / (t::DOUBLE * (t + 1)) * sum(r * r / n) - 3 * (t + 1)) / nullif(1 - sum(ties) / (t::DOUBLE ** 3 - t), 0) AS stat,
+             any_value(k) AS k, count(*) AS g FROM q JOIN d ON q.f = d.f GROUP BY q.f, t),
+a AS (SELECT f, t, k, g, stat, (k - 1) * (g - 1) AS df, sqrt(stat / (t * least(k - 1, g - 1))) AS e FROM x
+      UNION ALL SELECT f, t, k, g, stat, g - 1, stat / (t - 1) FROM y)
+SELECT f AS feature, t::BIGINT AS observations, CASE WHEN k > 1 AND g > 1 THEN stat END AS statistic,
+       (CASE WHEN k > 1 AND g > 1 THEN df ELSE 0 END)::BIGINT AS degrees_of_freedom,
+       CASE WHEN k > 1 AND g > 1 THEN  -- three classes make the degrees even
+            list_sum(list_transform(range(df // 2), lambda i: exp(i * ln(stat / 2) - stat / 2 - lgamma(i + 1)))) END AS p_value,
+       CASE WHEN k > 1 AND g > 1 THEN e END AS effect
+FROM a
+"""
+
+
+HYPOTHESIS_TESTS_SQL = _tests_sql()
