@@ -348,14 +348,17 @@ def redundant_column_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     distinct (a, b) pairs over rows where both are set, and whether a
     determines b. Each unordered pair is grouped once and read both ways."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    arr = F.array(*[F.struct(F.lit(i).alias("p"), _q(a).cast("string").alias("a"),
-                             _q(b).cast("string").alias("b"))
-                    for i, (a, b) in enumerate(pairs)])
-    combos = (df.select(F.inline(arr)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-                .distinct())
+    # Each cell is hashed once, to 128 bits; its text takes part in no pair.
+    hashed = df.select(*[F.when(_q(c).isNotNull(), F.struct(F.xxhash64(F.lit(1), _q(c)).alias("x"), F.xxhash64(F.lit(2), _q(c)).alias("y")))
+                         .alias(c) for c in cols])
+    arr = F.array(*[F.struct(F.lit(i).alias("p"), _q(a).alias("a"), _q(b).alias("b")) for i, (a, b) in enumerate(pairs)])
+    # Every row becomes hundreds of pairs, so rows are first spread over all cores.
+    spread = hashed.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    combos = spread.select(F.inline(arr)).where("a is not null and b is not null").select(
+        "p", F.col("a.x").alias("ax"), F.col("a.y").alias("ay"), F.col("b.x").alias("bx"), F.col("b.y").alias("by")).distinct()
 
     def direction(left: str) -> DataFrame:
-        return (combos.groupBy("p", left).agg(F.count(F.lit(1)).alias("k"))
+        return (combos.groupBy("p", f"{left}x", f"{left}y").agg(F.count(F.lit(1)).alias("k"))
                       .groupBy("p").agg(F.count(F.lit(1)).alias("distinct_left"),
                                         F.sum("k").alias("distinct_pairs")))
 
