@@ -9,6 +9,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wellspring.functions.chances import chi_square_tail
@@ -128,3 +129,14 @@ def test_chances_without_failures_to_learn_from(spark):
     none = spark.createDataFrame([], "label double")
     points = spark.createDataFrame([(1,)], "id bigint")
     assert forecast.failure_chances(none, points).first().failure_probability == 0.5
+
+
+def test_chances_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    traits = dict.fromkeys(forecast.TRAITS, "x")
+    examples = spark.createDataFrame([{**dict.fromkeys(forecast.NUMBERS, float(i)), **traits, "label": float(i > 5)} for i in range(10)])
+    chances = {r.recent: r.p for r in forecast.failure_chances(examples, examples.drop("label")).select(
+        F.col("log_recent").alias("recent"), F.col("failure_probability").alias("p")).collect()}
+    assert chances[0.0] < 0.5 < chances[9.0]

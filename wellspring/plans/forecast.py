@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.dates import parse_date
+from wellspring.ml.models import save
 from wellspring.plans.reports import OBSERVED, usable_reports
 from wellspring.plans.service import MISSING, both_registers
 from wellspring.schema import FAILED_CLASS
@@ -77,7 +78,10 @@ def failure_chances(examples: DataFrame, points: DataFrame) -> DataFrame:
     n, failed = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if failed in (0, n):
         return points.withColumn("failure_probability", F.lit((failed + 1) / (n + 2)))
-    scored = _pipeline().fit(examples).transform(points)
+    # A model just fitted holds on to its session, which can't be sent to tasks once the
+    # session has observed metrics. One read back doesn't.
+    model = PipelineModel.load(save(points.sparkSession, _pipeline().fit(examples), "failure_chances"))
+    scored = model.transform(points)
     return scored.select(*points.columns, vector_to_array("probability")[1].alias("failure_probability"))
 
 
