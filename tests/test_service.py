@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions.chances import chi_square_tail
 from wellspring.operators.independence import chi_square_tests, kruskal_wallis_tests
-from wellspring.operators.nearest import pairs_within
+from wellspring.operators.nearest import in_cells_within_reach, on_sphere, pairs_within
 from wellspring.plans import forecast, service
 
 UTC = dt.timezone.utc
@@ -140,3 +140,10 @@ def test_chances_in_a_session_that_observed_metrics(spark):
     chances = {r.recent: r.p for r in forecast.failure_chances(examples, examples.drop("label")).select(
         F.col("log_recent").alias("recent"), F.col("failure_probability").alias("p")).collect()}
     assert chances[0.0] < 0.5 < chances[9.0]
+
+
+def test_places_reach_into_few_cells(spark):
+    drawn = random.Random(5)
+    places = spark.createDataFrame([(i, drawn.uniform(30, 40), drawn.uniform(-10, 0)) for i in range(500)],
+                                   "id bigint, longitude double, latitude double")
+    assert 500 <= in_cells_within_reach(on_sphere(places, ["id"]), 1.0).count() < 500 * 5
