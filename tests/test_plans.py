@@ -3,7 +3,7 @@ one scan regardless of the number of profiled columns."""
 
 from __future__ import annotations
 
-from wellspring.plans import outcomes, profiling
+from wellspring.plans import loading, outcomes, profiling
 from wellspring.sources.tables import load_register
 from wellspring.operators import profile as P
 
@@ -62,3 +62,9 @@ def test_no_cartesian_or_nested_loop_joins(spark, small):
         if "CartesianProduct" in text or "BroadcastNestedLoopJoin" in text:
             bad.append(job.__name__)
     assert bad == []
+
+
+def test_labels_join_without_sorting_the_register(spark, small):
+    for job in (loading.attach_labels_left, loading.drop_unlabelled):
+        plan = job(spark, small)._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in plan
