@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from wellspring.ml import models
+from wellspring.ml.features import model_frame
 from wellspring.plans import encoding, modelling
 from wellspring.sources.tables import load_register
 
@@ -48,3 +51,15 @@ def test_probabilities_add_up_and_beat_the_label_shares(spark):
     quality = spark.read.parquet(os.path.dirname(scored.inputFiles()[0]).replace("/predictions", "/quality")).first()
     assert quality.accuracy > quality.majority_share
     assert quality.squared_error < quality.share_squared_error
+
+
+def test_classifiers_learn_from_one_part_per_core(spark, small, monkeypatch):
+    seen, fit = [], DecisionTreeClassifier.fit
+
+    def noted(self, rows):
+        seen.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", noted)
+    models.fit("decision_tree", model_frame(spark, small).repartition(50))
+    assert seen and seen[0] <= spark.sparkContext.defaultParallelism
