@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import Observation
@@ -147,3 +148,13 @@ def test_places_reach_into_few_cells(spark):
     places = spark.createDataFrame([(i, drawn.uniform(30, 40), drawn.uniform(-10, 0)) for i in range(500)],
                                    "id bigint, longitude double, latitude double")
     assert 500 <= in_cells_within_reach(on_sphere(places, ["id"]), 1.0).count() < 500 * 5
+
+
+def test_access_keeps_no_table_of_points_and_areas(spark):
+    register = spark.createDataFrame([(1, "r", "l", "w", 5), (1, "r", "l", "v", 9), (2, "r", "m", "w", 0)],
+                                     "id bigint, region string, lga string, ward string, population bigint")
+    made = service.access_by_area(register, spark.createDataFrame([(1, WORKS)], "id bigint, status string"))
+    assert not re.search(r"Aggregate\(keys=\[id#[^]]*level#", made._jdf.queryExecution().sparkPlan().toString())
+    rows = {(r.level, r.lga, r.ward): (r.points, r.people_served) for r in made.collect()}
+    assert rows[("total", "(all)", "(all)")] == (2, 9)
+    assert rows[("lga", "l", "(all)")] == (1, 9) and rows[("ward", "l", "w")] == (1, 5)

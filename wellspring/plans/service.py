@@ -158,12 +158,23 @@ def access_by_area(register: DataFrame, status: DataFrame) -> DataFrame:
     """Water points and people by status, for the whole register and each region, local
     government area and ward. A point with rows in several areas counts once in each."""
     rows = register.groupBy("id", *[F.coalesce(p, F.lit(MISSING)).alias(p) for p in PLACES]).agg(F.max("population").alias("population"))
-    levels = F.array(*[F.struct(F.lit(level).alias("level"), *[
-        (F.col(p) if i < depth else F.lit("(all)")).alias(p) for i, p in enumerate(PLACES)])
-        for depth, level in enumerate(("total", *PLACES))])
-    # The join leaves rows partitioned by id, so points are counted once per area without another shuffle.
-    points = rows.join(status, "id", "left").select("id", "status", "population", F.inline(levels)) \
-        .groupBy("id", "status", "level", *PLACES).agg(F.max("population").alias("population"))
+    rows = rows.join(status, "id", "left")
+
+    def counted(level: str, depth: int) -> F.Column:
+        """The point in its area of this level, from the first of its rows there only."""
+        names = [(F.col(p) if i < depth else F.lit("(all)")).alias(p) for i, p in enumerate(PLACES)]
+        here = Window.partitionBy("id", *PLACES[:depth])
+        if depth == len(PLACES):
+            return F.struct(F.lit(level).alias("level"), *names, F.col("population").alias("people"))
+        most = F.max("population").over(here.orderBy(*PLACES[depth:]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        first = F.row_number().over(here.orderBy(*PLACES[depth:])) == 1
+        return F.when(first, F.struct(F.lit(level).alias("level"), *names, most.alias("people")))
+
+    # All levels use one order of the rows, so no task holds a table of points and areas.
+    levels = [counted(level, depth).alias(f"_{depth}") for depth, level in enumerate(("total", *PLACES))]
+    points = rows.select("status", *levels).select("status", F.inline(F.filter(
+        F.array(*[f"_{depth}" for depth in range(len(levels))]), lambda area: area.isNotNull()))) \
+        .withColumnRenamed("people", "population")
     failed = F.col("status") == FAILED_CLASS
     known = F.when(F.col("population") >= 1, F.col("population"))
 
