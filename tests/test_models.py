@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from wellspring.ml import models
@@ -63,3 +64,17 @@ def test_classifiers_learn_from_one_part_per_core(spark, small, monkeypatch):
     monkeypatch.setattr(DecisionTreeClassifier, "fit", noted)
     models.fit("decision_tree", model_frame(spark, small).repartition(50))
     assert seen and seen[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_candidates_share_the_features_of_a_fold(spark, small, monkeypatch):
+    fitted, fit = [], StringIndexer.fit
+
+    def noted(self, rows):
+        fitted.append(rows)
+        return fit(self, rows)
+
+    monkeypatch.setattr(StringIndexer, "fit", noted)
+    scores = modelling.cross_validate(spark, small, folds=2).collect()
+    assert len(fitted) == 2
+    assert sorted((r.candidate, r.fold) for r in scores) == sorted((c, k) for c in modelling.CV_CANDIDATES for k in range(3))
+    assert sum(r.best for r in scores) == 1
