@@ -9,8 +9,12 @@ not grow with the number of columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +22,7 @@ from pyspark.sql import types as T
 from wellspring.functions.text import bool_to_text
 from wellspring.operators.common import rank_by
 from wellspring.schema import sql_type
+from wellspring.session import written
 
 
 def _q(name: str) -> Column:
@@ -343,41 +348,96 @@ def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
         "distinct_before", "distinct_after")
 
 
+# Rows and bytes of text whose pairs of values are folded at once.
+BLOCK_ROWS = 1 << 18
+BLOCK_BYTES = 64 << 20
+# Flags that fit in one number.
+FLAGS = 63
+
+
+def _value_numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each cell's value within ``column``, null cells last, and two
+    64-bit hashes of every value."""
+    chunks = column.dictionary_encode().chunks
+    values = chunks[-1].dictionary.to_pylist()
+    numbers = np.concatenate([c.indices.fill_null(len(values)).to_numpy(zero_copy_only=False) for c in chunks])
+    digests = b"".join(blake2b(v, digest_size=16).digest() for v in values)
+    return numbers.astype(np.int64), np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)
+
+
+def _distinct_numbers(numbers: np.ndarray, size: int) -> np.ndarray:
+    """The distinct ``numbers``, all below ``size``."""
+    if size > 16 * len(numbers):
+        return np.unique(numbers)
+    seen = np.zeros(size, dtype=bool)
+    seen[numbers] = True
+    return np.flatnonzero(seen)
+
+
+def _folded_pairs(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of values of each two columns of ``block``, as two hashes, and
+    each column's distinct values with a flag for every column that is set beside them."""
+    columns = [_value_numbers(c) for c in block.columns]
+    words = -(-len(columns) // FLAGS)
+    beside = [np.zeros((words, len(hashes)), dtype=np.int64) for _, hashes in columns]
+
+    def rows(kind: int, hashes: np.ndarray, flags: np.ndarray) -> pa.RecordBatch:
+        x, y = (np.ascontiguousarray(hashes[:, k]).view(np.int64) for k in (0, 1))
+        return pa.record_batch({"kind": pa.array(np.full(len(x), kind, dtype=np.int32)), "x": x, "y": y, "flags": flags})
+
+    pairs = list(combinations(range(len(columns)), 2))
+    for kind, (a, b) in enumerate(pairs):
+        (left, left_hashes), (right, right_hashes) = columns[a], columns[b]
+        width = len(right_hashes) + 1
+        i, j = np.divmod(_distinct_numbers(left * width + right, (len(left_hashes) + 1) * width), width)
+        both = (i < len(left_hashes)) & (j < len(right_hashes))
+        i, j = i[both], j[both]
+        beside[a][b // FLAGS, i] |= 1 << b % FLAGS
+        beside[b][a // FLAGS, j] |= 1 << a % FLAGS
+        # An odd factor tells (a, b) from (b, a) and loses no bit.
+        yield rows(kind, left_hashes[i] * np.uint64(0x9E3779B97F4A7C15) + right_hashes[j], np.zeros(len(i), dtype=np.int64))
+    for a, (_, hashes) in enumerate(columns):
+        for word in range(words):
+            yield rows(len(pairs) + a * words + word, hashes, beside[a][word])
+
+
+def _fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= BLOCK_ROWS or sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            yield from _folded_pairs(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield from _folded_pairs(pa.Table.from_batches(held))
+
+
 def redundant_column_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """For each ordered pair (a, b) of columns: distinct a values and
     distinct (a, b) pairs over rows where both are set, and whether a
-    determines b. Each unordered pair is grouped once and read both ways."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    # Each cell is hashed once, to 128 bits; its text takes part in no pair.
-    hashed = df.select(*[F.when(_q(c).isNotNull(), F.struct(F.xxhash64(F.lit(1), _q(c)).alias("x"), F.xxhash64(F.lit(2), _q(c)).alias("y")))
-                         .alias(c) for c in cols])
-    arr = F.array(*[F.struct(F.lit(i).alias("p"), _q(a).alias("a"), _q(b).alias("b")) for i, (a, b) in enumerate(pairs)])
-    # Every row becomes hundreds of pairs, so rows are first spread over all cores.
-    spread = hashed.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    combos = spread.select(F.inline(arr)).where("a is not null and b is not null").select(
-        "p", F.col("a.x").alias("ax"), F.col("a.y").alias("ay"), F.col("b.x").alias("bx"), F.col("b.y").alias("by")).distinct()
-
-    def direction(left: str) -> DataFrame:
-        return (combos.groupBy("p", f"{left}x", f"{left}y").agg(F.count(F.lit(1)).alias("k"))
-                      .groupBy("p").agg(F.count(F.lit(1)).alias("distinct_left"),
-                                        F.sum("k").alias("distinct_pairs")))
-
-    names = df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "p int, a string, b string")
-    fwd = direction("a")
-    bwd = direction("b")
-    ab = names.join(fwd, "p", "left").select(
-        F.col("a").alias("col_a"), F.col("b").alias("col_b"),
-        F.coalesce("distinct_left", F.lit(0)).alias("distinct_a"),
-        F.coalesce("distinct_pairs", F.lit(0)).alias("distinct_pairs"))
-    ba = names.join(bwd, "p", "left").select(
-        F.col("b").alias("col_a"), F.col("a").alias("col_b"),
-        F.coalesce("distinct_left", F.lit(0)).alias("distinct_a"),
-        F.coalesce("distinct_pairs", F.lit(0)).alias("distinct_pairs"))
-    out = ab.unionByName(ba)
-    return out.select("col_a", "col_b", F.col("distinct_a").cast("bigint"),
-                      F.col("distinct_pairs").cast("bigint"),
-                      (F.col("distinct_a") == F.col("distinct_pairs")).alias("determines"))
+    determines b.
+
+    Every row has hundreds of pairs. Tasks fold the equal ones of a block of rows, so
+    Spark groups and shuffles distinct pairs only, each as 128 bits of hashes."""
+    texts = df.select(*[cell_text(df, c).cast("binary").alias(f"c{i}") for i, c in enumerate(cols)])
+    folded = texts.mapInArrow(_fold_blocks, "kind int, x bigint, y bigint, flags bigint")
+    distinct = folded.groupBy("kind", "x", "y").agg(F.bit_or("flags").alias("flags"))
+    # One row per kind from here on: the count, and how many values have each flag.
+    counts = distinct.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.count_if(F.getbit("flags", F.lit(k)) == 1) for k in range(min(FLAGS, len(cols)))]).alias("flagged"))
+    words = -(-len(cols) // FLAGS)
+    pairs = list(combinations(range(len(cols)), 2))
+    both_ways = [(cols[a], cols[b], kind, len(pairs) + a * words + b // FLAGS, b % FLAGS)
+                 for kind, pair in enumerate(pairs) for a, b in (pair, pair[::-1])]
+    names = df.sparkSession.createDataFrame(both_ways, "col_a string, col_b string, pair int, own int, flag int")
+    counts = written(counts, "value_pairs")
+    found = names.join(counts.select(F.col("kind").alias("pair"), "n"), "pair", "left") \
+        .join(counts.select(F.col("kind").alias("own"), "flagged"), "own", "left")
+    out = found.select("col_a", "col_b", F.coalesce(F.get("flagged", "flag"), F.lit(0)).cast("bigint").alias("distinct_a"),
+                       F.coalesce("n", F.lit(0)).cast("bigint").alias("distinct_pairs"))
+    return out.withColumn("determines", F.col("distinct_a") == F.col("distinct_pairs"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
