@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wellspring.ml import models
 from wellspring.ml.features import model_frame
+from wellspring.ml.metrics import confusion_counts, summary
 from wellspring.plans import encoding, modelling
 from wellspring.sources.tables import load_register
 
@@ -78,3 +79,21 @@ def test_candidates_share_the_features_of_a_fold(spark, small, monkeypatch):
     assert len(fitted) == 2
     assert sorted((r.candidate, r.fold) for r in scores) == sorted((c, k) for c in modelling.CV_CANDIDATES for k in range(3))
     assert sum(r.best for r in scores) == 1
+
+
+def test_summary_reads_predictions_once(spark):
+    predictions = spark.createDataFrame([("functional", "functional"), ("functional", "non functional"),
+                                         ("non functional", "non functional")], "actual string, predicted string")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def seen(value):
+        read.add(1)
+        return value
+
+    # What may differ from call to call is not moved or copied within a plan.
+    made = predictions.withColumn("predicted", seen.asNondeterministic()("predicted"))
+    found = summary(confusion_counts(made, "actual", "predicted")).first()
+    assert read.value == 3
+    assert (found.rows, found.majority_share, found.accuracy) == (3, 2 / 3, 2 / 3)
+    assert abs(found.macro_f1 - (2 / 3 + 2 / 3 + 0) / 3) < 1e-12
