@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from wellspring.operators import nearest
 from wellspring.operators.encode import apply_ordinal, fit_ordinal
 from wellspring.operators.nearest import nearest_on_sphere
 from wellspring.plans import loading, modelling, places
@@ -78,6 +79,26 @@ def test_nearest_on_sphere_matches_brute_force(spark):
     assert len(alone) == len(found) and all(r.distance_km is None and r.nearest_id is None for r in alone)
 
 
+def test_queries_meet_small_trees_in_place(spark, monkeypatch):
+    drawn = random.Random(5)
+    rows = [(i, drawn.uniform(29, 41), drawn.uniform(-12, -1)) for i in range(300)]
+    table = spark.createDataFrame(rows, "id bigint, longitude double, latitude double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found, sorts = {}, []
+        for most in (nearest.SMALL_CELLS, 0):
+            monkeypatch.setattr(nearest, "SMALL_CELLS", most)
+            near = nearest_on_sphere(table.where("id < 100"), table.where("id >= 100"))
+            sorts.append(near._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin"))
+            found[most] = sorted(near.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The first level has one cell to start from, so it is never joined by cell.
+    assert sorts[1] - sorts[0] == nearest.DEPTH - 1
+    assert len({str(rows) for rows in found.values()}) == 1 and len(found[0]) == 100
+
+
 def test_medians_come_from_the_narrowest_known_area(spark):
     # Invented places: (region, lga, ward, population).
     rows = [("r", "l", "w", 10), ("r", "l", "w", 20), ("r", "l", "v", 90), ("r", "m", "w", 7), ("s", None, "w", 1000), (None, "l", "w", 5)]
