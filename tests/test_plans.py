@@ -68,3 +68,15 @@ def test_labels_join_without_sorting_the_register(spark, small):
     for job in (loading.attach_labels_left, loading.drop_unlabelled):
         plan = job(spark, small)._jdf.queryExecution().sparkPlan().toString()
         assert "ShuffledHashJoin" in plan
+
+
+def outer_join(df):
+    """The outermost join of the optimised plan."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    return node
+
+
+def test_missing_report_joins_no_cell_values(spark, small):
+    assert "string" not in outer_join(profiling.missing_report(spark, small)).left().schema().simpleString()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wellspring.operators import profile as P
 from wellspring.operators.clean import fill_by_type
 from wellspring.operators.common import rank_by
-from wellspring.plans.base import attached, labelled
-from wellspring.schema import (CATEGORICAL_FEATURES, NUMERIC_FEATURES,
+from wellspring.operators.joins import attach_labels
+from wellspring.plans.base import labelled
+from wellspring.schema import (CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES,
                                REGISTER_COLUMNS, REGISTER_NAMES, TEXT_COLUMNS)
-from wellspring.sources.tables import load_intake, load_register, load_table
+from wellspring.sources.tables import load_intake, load_labels, load_register, load_table
 
 _NUMERIC = [n for n, t in REGISTER_COLUMNS if t in ("bigint", "double")]
 
@@ -87,7 +88,10 @@ SELECT (SELECT sum(n) FROM c)::BIGINT AS null_cells,
 def missing_report(spark: SparkSession, base: str) -> DataFrame:
     """Columns with nulls over the register with labels attached, worst
     first, with percent of rows."""
-    return P.missing_report(attached(spark, base)).select("column", "missing", "missing_pct", "rank")
+    # Only whether a cell is missing goes through the join, not its value.
+    marks = [F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in FEATURES]
+    df = attach_labels(load_register(spark, base).select(KEY, *marks), load_labels(spark, base))
+    return P.missing_report(df).select("column", "missing", "missing_pct", "rank")
 
 
 MISSING_REPORT_SQL = f"""
