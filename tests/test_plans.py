@@ -80,3 +80,9 @@ def outer_join(df):
 
 def test_missing_report_joins_no_cell_values(spark, small):
     assert "string" not in outer_join(profiling.missing_report(spark, small)).left().schema().simpleString()
+
+
+def test_only_records_of_the_worst_segments_meet_their_labels(spark, small):
+    labels = outer_join(outcomes.rows_in_worst_segments(spark, small))
+    assert labels.joinType().toString() == "Inner"
+    assert "LeftSemi" in labels.left().toString()

@@ -17,10 +17,11 @@ from wellspring.functions.status import normalize_label
 from wellspring.functions.text import name_key
 from wellspring.operators import grouped as G
 from wellspring.operators.common import ci_bounds, counts_zero_filled, rank_by
-from wellspring.operators.joins import keys_top_by_count, semi_join_keys
+from wellspring.operators.joins import join_labels, keys_top_by_count, semi_join_keys
 from wellspring.plans.base import (attached, filled, labelled, with_age_2026,
                                    with_failed, with_validated_age)
 from wellspring.schema import REGISTER_NAMES
+from wellspring.sources.tables import load_labels, load_register
 
 # The labelled register in SQL: values inner-joined to labels on id.
 LABELLED_SQL = ("SELECT v.*, l.status_group FROM train_values v "
@@ -261,9 +262,11 @@ def top_segments(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def rows_in_worst_segments(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Labelled rows of the ``n`` worst (management, payment type) pairs."""
-    df = _management_payment(spark, base)
-    worst = G.top_segments(df, ["management", "payment_type"], n=n)
-    return semi_join_keys(df, worst, ["management", "payment_type"]).select(
+    keys = ["management", "payment_type"]
+    worst = G.top_segments(_management_payment(spark, base), keys, n=n)
+    # Whole records meet their labels only if they are in one of the pairs.
+    register = load_register(spark, base).withColumn("management", F.coalesce("management", F.lit("unknown")))
+    return join_labels(semi_join_keys(register, worst, keys), load_labels(spark, base)).select(
         *REGISTER_NAMES, "status_group")
 
 
