@@ -73,3 +73,13 @@ def test_training_curve_falls(spark, small):
 def test_hypothesis_evidence_covers_all(spark, small):
     got = {r.hypothesis for r in hypothesis_evidence(spark, small).select("hypothesis").distinct().collect()}
     assert got == set(HYPOTHESES)
+
+
+def test_copies_are_made_before_whole_records_join(spark):
+    rows = spark.range(8).select("id", F.when(F.col("id") < 6, "a").otherwise("b").alias("label"),
+                                 F.col("id").cast("double").alias("x"))
+    node = oversample(rows, "label", ["x"]).where("synthetic")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert "explode" not in node.left().toString()
+    assert "explode" in node.right().toString()
